@@ -18,3 +18,15 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Python functions shipped to executors (pandas UDFs, grouped-map
+    # functions) are serialized by value, so executors need not have this
+    # package installed.
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -30,7 +30,7 @@ def utc_day_end(date: str | Column) -> Column:
     return F.timestamp_micros(days * MICROS_PER_DAY)
 
 
-LOG_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}) UTC$"
+LOG_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}) UTC\z"
 
 
 def parse_log_time(text: str | Column) -> Column:

@@ -46,12 +46,20 @@ def java_double_text(x: float | None) -> str | None:
     return f"{prefix}{digits[0]}.{digits[1:] or '0'}E{point}"
 
 
-@F.pandas_udf("string")
-def _java_double_udf(values: pd.Series) -> pd.Series:
+def _format_batch(values: pd.Series) -> pd.Series:
     # Arrow hands nulls over as NaN; double_text() puts the nulls back.
     return values.map(lambda v: java_double_text(float(v)))
 
 
+_udf_cache: list = []
+
+
+def _java_double_udf(col: Column) -> Column:
+    if not _udf_cache:
+        _udf_cache.append(F.pandas_udf(_format_batch, "string"))
+    return _udf_cache[0](col)
+
+
 def double_text(col: str | Column, null_text: str | None = None) -> Column:
     """Column of doubles rendered as report text; nulls become ``null_text``."""
     c = F.col(col) if isinstance(col, str) else col

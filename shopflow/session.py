@@ -9,6 +9,7 @@ tests set it when it is missing.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,21 @@ def build_session(app_name: str = "shopflow", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide working folder named by ``spark.checkpoint.dir``."""
+    """The cluster-wide working folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A ``local[...]`` session runs on one
+    machine, where a local folder is shared by every task; there, and only
+    there, a fresh folder is created when the setting is missing.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at storage shared by all executors")
+        configured = tempfile.mkdtemp(prefix="shopflow-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -26,14 +26,16 @@ from shopflow.schemas import (
     LOG_FIELDS, STATUS_BAD_FIELD_COUNT, STATUS_BAD_PRICE, STATUS_BAD_PRODUCT_ID, STATUS_OK,
 )
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+# Anchored with \z: in Java regular expressions "$" also matches before a final
+# line terminator, and lines may end in a carriage return.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 _PIECES = "__pieces"
 
 
 def _pieces(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, ",+\\z", ""), ",", -1)
 
 
 def _piece(i: int) -> Column:
