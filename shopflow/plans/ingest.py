@@ -95,3 +95,30 @@ BAD_LINE_QUARANTINE_SQL = _PIECES_CTE + """
 SELECT source_file, line_no, line, status AS reason
 FROM k WHERE status IN ('bad_field_count', 'bad_product_id')
 """
+
+
+def event_log_landing_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the raw lines (files not landed before) and return the landed event table."""
+    from shopflow.session import fresh_subdir
+    from shopflow.sources import landing
+    root = fresh_subdir(spark, "landing")
+    landing.land_new_files(read_log_lines(spark, tables_dir), root)
+    return landing.landed_table(spark, root)
+
+
+EVENT_LOG_LANDING_SQL = _PIECES_CTE + """
+SELECT source_file, line_no,
+       CASE WHEN regexp_full_match(p[1], '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC')
+            THEN TRY_CAST(substr(p[1], 1, 19) || '+00' AS TIMESTAMPTZ) END AS event_time,
+       CASE WHEN regexp_full_match(p[1], '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC')
+            THEN TRY_CAST(substr(p[1], 1, 10) AS DATE) END AS event_date,
+       p[2] AS event_type, CAST(pid_text AS INTEGER) AS product_id,
+       CASE WHEN regexp_full_match(p[4], '[+-]?[0-9]+') THEN TRY_CAST(p[4] AS BIGINT) END
+         AS category_id,
+       nullif(p[5], '') AS category_code, p[6] AS brand,
+       CASE WHEN status = 'ok' THEN CAST(price_text AS DOUBLE) END AS price,
+       CASE WHEN regexp_full_match(p[8], '[+-]?[0-9]+') THEN TRY_CAST(p[8] AS BIGINT) END
+         AS user_id,
+       nullif(p[9], '') AS user_session
+FROM k WHERE status IN ('ok', 'bad_price')
+"""
