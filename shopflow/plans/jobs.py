@@ -85,10 +85,16 @@ def run_report_job(lines: DataFrame, kind: str, out_dir: str, brand: str = ALL_B
     The status counts go to ``counts_dir`` (default: ``out_dir`` plus
     ``.invalid_records``).
     """
-    classified = classified_events(lines)
-    write_status_counts(classified, counts_dir or f"{out_dir}.invalid_records")
-    report = compute_report(classified, kind, brand).persist(StorageLevel.MEMORY_AND_DISK)
-    write_report_text(report, kind, out_dir)
+    # The narrow classified projection feeds both the counts and the report,
+    # so the raw lines are read once; lost blocks are recomputed from the lines.
+    classified = classified_events(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_status_counts(classified, counts_dir or f"{out_dir}.invalid_records")
+        report = compute_report(classified, kind, brand).persist(StorageLevel.MEMORY_AND_DISK)
+        write_report_text(report, kind, out_dir)
+        report.count()
+    finally:
+        classified.unpersist()
     return report
 
 

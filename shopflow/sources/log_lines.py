@@ -59,6 +59,11 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "li
 
     Internal columns: ``__pieces`` (array of text pieces), ``__product_id``
     and ``__price`` (typed values, null when unusable).
+
+    The result passes through a one-row ``inline`` generator.  Filters on the
+    status or price are then applied above it instead of being pushed down
+    and inlined into the scan, which would evaluate the split and the number
+    parsing once per reference in the filter instead of once per line.
     """
     field_count = F.size(F.col(_PIECES)).cast("int")
     product_id = F.col("__product_id")
@@ -67,11 +72,12 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "li
               .when(product_id.isNull(), F.lit(STATUS_BAD_PRODUCT_ID))
               .when(price.isNull(), F.lit(STATUS_BAD_PRICE))
               .otherwise(F.lit(STATUS_OK)))
-    return (lines.select(*keep, "line", _pieces(F.col("line")).alias(_PIECES))
-            .withColumn("field_count", field_count)
-            .withColumn("__product_id", _product_id_value())
-            .withColumn("__price", _price_value())
-            .withColumn("status", status))
+    parsed = (lines.select(*keep, "line", _pieces(F.col("line")).alias(_PIECES))
+              .withColumn("field_count", field_count)
+              .withColumn("__product_id", _product_id_value())
+              .withColumn("__price", _price_value())
+              .withColumn("status", status))
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def line_status(lines: DataFrame) -> DataFrame:
