@@ -1,5 +1,7 @@
 """Graph, segmentation and learning queries over the event table.
 
+- co-view recommendations: each product's top partners by shared sessions,
+  exact, with large sessions handled through signature classes instead of pairs;
 - product groups: connected components of the co-view graph, found on the
   session--product graph without expanding sessions into product pairs;
 - price bands: exact three-band split of each brand's prices;
@@ -23,6 +25,7 @@ from shopflow.functions.calendar import utc_date
 from shopflow.functions.prices import signed_zero_free, usable_price
 from shopflow.operators.bands import bands_of_group
 from shopflow.operators.components import connected_components
+from shopflow.operators.coview import top_partners
 from shopflow.operators.filters import event_type_filter, with_session, with_usable_price
 from shopflow.sources.tables import read_events
 
@@ -33,6 +36,12 @@ def co_viewed_product_groups(events: DataFrame) -> DataFrame:
     return connected_components(edges, "user_session", "product_id")
 
 
+def co_view_recommendations(events: DataFrame, k: int = 5, pair_limit: int = 64) -> DataFrame:
+    """For each viewed product, the k other products viewed in the most common sessions."""
+    links = with_session(event_type_filter(events, "view")).select("user_session", "product_id")
+    return top_partners(links, "user_session", "product_id", k, pair_limit)
+
+
 BANDS_SCHEMA = ("brand string, band int, low_price double, high_price double, "
                 "row_count bigint, mean_price double")
 
@@ -166,6 +175,10 @@ def co_viewed_product_groups_from_tables(spark: SparkSession, tables_dir: str) -
     return co_viewed_product_groups(read_events(spark, tables_dir))
 
 
+def co_view_recommendations_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return co_view_recommendations(read_events(spark, tables_dir))
+
+
 def brand_price_bands_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return brand_price_bands(read_events(spark, tables_dir))
 
@@ -176,3 +189,21 @@ def session_purchase_propensity_from_tables(spark: SparkSession, tables_dir: str
 
 def brand_daily_views_forecast_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return brand_daily_views_forecast(read_events(spark, tables_dir))
+
+
+CO_VIEW_RECOMMENDATIONS_SQL = """
+WITH v AS (
+  SELECT DISTINCT user_session, product_id FROM shop_events
+  WHERE event_type = 'view' AND user_session IS NOT NULL AND user_session <> ''
+), p AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS shared_sessions
+  FROM v a JOIN v b ON a.user_session = b.user_session AND a.product_id <> b.product_id
+  GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id
+                               ORDER BY shared_sessions DESC, other_product_id) AS rank
+  FROM p
+)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, other_product_id, shared_sessions
+FROM r WHERE rank <= 5
+"""

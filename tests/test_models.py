@@ -134,3 +134,34 @@ def test_forecast_beats_last_day_in_backtest(spark, data_root):
             model_err += abs(r.forecast_views - a.get(r.brand, 0))
             naive_err += abs(r.last_day_views - a.get(r.brand, 0))
     assert model_err < naive_err
+
+
+def _brute_force_partners(rows, k=5):
+    sessions = {}
+    for s, p in rows:
+        sessions.setdefault(s, set()).add(p)
+    shared = {}
+    for members in sessions.values():
+        for a in members:
+            for b in members:
+                if a != b:
+                    shared[(a, b)] = shared.get((a, b), 0) + 1
+    ranked = {}
+    for (a, b), c in shared.items():
+        ranked.setdefault(a, []).append((-c, b))
+    return {(a, i + 1, b, -c) for a, lst in ranked.items()
+            for i, (c, b) in enumerate(sorted(lst)[:k])}
+
+
+@pytest.mark.parametrize("seed", range(4))
+@pytest.mark.parametrize("pair_limit", [2, 4, 64])
+def test_top_partners_match_brute_force(spark, seed, pair_limit):
+    from shopflow.operators.coview import top_partners
+    rng = np.random.default_rng(seed)
+    rows = []
+    for s in range(40):
+        size = int(rng.choice([1, 2, 3, 5, 12, 30]))
+        rows += [(f"s{s}", int(rng.integers(1, 40))) for _ in range(size)]
+    links = spark.createDataFrame(rows, "user_session string, product_id bigint")
+    got = {tuple(r) for r in top_partners(links, "user_session", "product_id", 5, pair_limit).collect()}
+    assert got == _brute_force_partners(rows)
