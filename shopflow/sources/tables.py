@@ -46,7 +46,7 @@ def read_raw_log_folder(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.option("recursiveFileLookup", "true")
             .option("lineSep", "\n")
             .text(path)
-            .select(F.input_file_name().alias("source_file"), F.col("value").alias("line")))
+            .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line")))
 
 
 def nine_field_line(df: DataFrame) -> DataFrame:

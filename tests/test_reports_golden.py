@@ -94,3 +94,17 @@ def test_profile_agrees_with_single_reports(events):
     assert prof["acme"].median_price == 15.0
     assert prof["zero"].min_price == 0.0 and prof["zero"].max_price == 0.0
     assert set(prof) == {"", "Acme", "acme", "bolt", "solo", "zero", None}
+
+
+def test_numbered_report_lines(events):
+    from shopflow.sources.report_text import numbered_report_lines
+    lines = [(r.line_no, r.text) for r in
+             numbered_report_lines(reports.brand_price_extremes(events), "extremes").orderBy("line_no").collect()]
+    assert [n for n, _ in lines] == list(range(1, 15))
+    assert [t for _, t in lines] == [
+        ",4.0\t70", ",4.0\t70", ",1.0\t40", ",3.0\t41", "Acme,99.0\t60", "Acme,99.0\t60",
+        "acme,10.0\t10", "acme,60.0\t11", "bolt,5.0\t20", "bolt,8.0\t22",
+        "solo,7.5\t30", "solo,7.5\t30", "zero,0.0\t50", "zero,0.0\t50"]
+    stddev = [r.text for r in numbered_report_lines(reports.brand_price_stddev(events), "stddev")
+              .orderBy("line_no").collect()]
+    assert stddev[0] == ",NaN" and stddev[1] == ",1.4142135623730951" and "solo,NaN" in stddev
