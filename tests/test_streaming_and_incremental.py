@@ -134,3 +134,57 @@ def test_daily_stats_upsert_resumes(spark, sf001, tmp_path):
     incremental.upsert_daily_brand_stats(early, root)
     got = incremental.upsert_daily_brand_stats(events, root)
     assert_same_rows(got, analytics.daily_brand_price_stats(events).toPandas())
+
+
+def test_watermarked_hourly_views_emit_each_hour_once(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from shopflow.schemas import EVENTS_SCHEMA
+
+    def row(hh, mm):
+        t = datetime(2026, 10, 1, hh, mm, tzinfo=timezone.utc)
+        return (t, "view", 1, 1, None, "b", 1.0, 7, "s", t)
+
+    src = tmp_path / "src"
+    batches = [[row(10, 5), row(10, 20), row(12, 30)],
+               [row(9, 50), row(11, 10), row(14, 0)]]
+    out = str(tmp_path / "out")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, EVENTS_SCHEMA).coalesce(1).write.parquet(str(src / f"b{i}"))
+        stream = spark.readStream.schema(EVENTS_SCHEMA).parquet(str(src / "*"))
+        run_to_end(streaming.start_hourly_brand_views_watermarked(stream, out, f"{out}/_checkpoint"))
+    got = sorted((r.window_start.hour, r.view_count) for r in
+                 streaming.hourly_brand_views_watermarked_current(spark, out).collect())
+    # 09:50 came after the watermark (10:30) had passed its hour and is dropped; the hours
+    # up to 12:00 are final once the watermark reaches 12:00; later hours stay open.
+    assert got == [(10, 2), (11, 1)]
+
+
+def test_line_count_and_landing_streams(spark, sf001, tmp_path):
+    from shopflow.schemas import LOG_LINES_SCHEMA
+    from shopflow.sources import log_lines
+    lines = read_log_lines(spark, sf001)
+    src = str(tmp_path / "lines")
+    files = sorted(r.source_file for r in lines.select("source_file").distinct().collect())
+    for i, f in enumerate(files):
+        lines.where(F.col("source_file") == f).coalesce(1).write.parquet(f"{src}/f{i}")
+    stream = spark.readStream.schema(LOG_LINES_SCHEMA).parquet(f"{src}/*")
+    counts_out = str(tmp_path / "counts")
+    run_to_end(streaming.start_invalid_line_counts(stream, counts_out, f"{counts_out}/_checkpoint"))
+    s = F.col("status")
+    want = log_lines.line_status(lines).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("total_count"),
+        F.count_if(s == "bad_field_count").cast("long").alias("invalid_record_count"),
+        F.count_if(s == "bad_product_id").cast("long").alias("bad_product_id_count"),
+        F.count_if(s == "bad_price").cast("long").alias("bad_price_count"),
+        F.count_if(s == "ok").cast("long").alias("ok_count"))
+    assert_same_rows(streaming.invalid_line_counts_current(spark, counts_out), want.toPandas())
+
+    root = str(tmp_path / "landing")
+    for _ in range(2):  # a second run over the same files lands nothing new
+        stream = (spark.readStream.schema(LOG_LINES_SCHEMA).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{src}/*"))
+        run_to_end(streaming.start_log_landing(stream, root, f"{root}/_checkpoint"))
+    assert_same_rows(landing.landed_table(spark, root), log_lines.landed_events(lines).toPandas())
+    assert_same_rows(landing.quarantine_table(spark, root),
+                     log_lines.quarantine_lines(lines).toPandas())
