@@ -27,6 +27,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.operators.joins import null_safe_join
+
 MANTISSA_BITS = 8
 _EXPONENT_OFFSET = 1100  # keeps bucket numbers positive down to subnormal doubles
 
@@ -45,15 +47,6 @@ def order_bucket(value: Column, mantissa_bits: int = MANTISSA_BITS) -> Column:
             .otherwise(F.lit(0)).cast("long"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b,
-                  [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys])
-    joined = left.join(renamed, cond, "inner")
-    return joined.drop(*[f"__r_{k}" for k in keys])
-
-
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     fractions: dict[str, float], count_name: str = "price_count",
                     midpoint: bool = False) -> DataFrame:
@@ -83,7 +76,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     in_bucket = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = (weighted.withColumn("__cum", F.sum("__w").over(in_bucket)))
-    ranked = _null_safe_join(ranked, bucket_totals, keys + ["__b"])
+    ranked = null_safe_join(ranked, bucket_totals, keys + ["__b"])
     hi = F.col("__boff") + F.col("__cum")
     lo = hi - F.col("__w")
 

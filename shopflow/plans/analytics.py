@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shopflow.functions.calendar import MICROS_PER_HOUR, utc_date, utc_hour_start
 from shopflow.functions.prices import signed_zero_free, usable_price
 from shopflow.operators.filters import event_type_filter, with_session, with_usable_price
-from shopflow.operators.quantiles import _null_safe_join, exact_median, exact_quantiles
+from shopflow.operators.joins import null_safe_join
+from shopflow.operators.quantiles import exact_median, exact_quantiles
 from shopflow.sources.tables import read_catalog, read_events
 
 
@@ -46,7 +47,7 @@ def daily_brand_price_stats(events: DataFrame) -> DataFrame:
         F.avg("price").alias("avg_price"), F.stddev_samp("price").alias("stddev_price"))
     medians = exact_median(priced, ["event_date", "brand"], "price").select(
         "event_date", "brand", "median_price")
-    return _null_safe_join(stats, medians, ["event_date", "brand"]).select(
+    return null_safe_join(stats, medians, ["event_date", "brand"]).select(
         "event_date", "brand", "price_count", "min_price", "max_price", "avg_price",
         "stddev_price", "median_price")
 
@@ -300,87 +301,87 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_events(spark, tables_dir)
 
 
-def daily_product_views_from_tables(spark, tables_dir):
+def daily_product_views_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_product_views(_events(spark, tables_dir))
 
 
-def daily_brand_price_stats_from_tables(spark, tables_dir):
+def daily_brand_price_stats_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_brand_price_stats(_events(spark, tables_dir))
 
 
-def hourly_event_counts_from_tables(spark, tables_dir):
+def hourly_event_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_event_counts(_events(spark, tables_dir))
 
 
-def top_viewed_products_per_brand_from_tables(spark, tables_dir):
+def top_viewed_products_per_brand_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_viewed_products_per_brand(_events(spark, tables_dir))
 
 
-def top_brands_by_revenue_from_tables(spark, tables_dir):
+def top_brands_by_revenue_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_brands_by_revenue(_events(spark, tables_dir))
 
 
-def category_price_stats_from_tables(spark, tables_dir):
+def category_price_stats_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_price_stats(_events(spark, tables_dir))
 
 
-def brand_event_type_counts_from_tables(spark, tables_dir):
+def brand_event_type_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return brand_event_type_counts(_events(spark, tables_dir))
 
 
-def product_conversion_rates_from_tables(spark, tables_dir):
+def product_conversion_rates_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_conversion_rates(_events(spark, tables_dir))
 
 
-def brand_funnel_from_tables(spark, tables_dir):
+def brand_funnel_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return brand_funnel(_events(spark, tables_dir))
 
 
-def distinct_viewers_per_product_from_tables(spark, tables_dir):
+def distinct_viewers_per_product_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_viewers_per_product(_events(spark, tables_dir))
 
 
-def session_summary_from_tables(spark, tables_dir):
+def session_summary_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session_summary(_events(spark, tables_dir))
 
 
-def user_purchase_totals_from_tables(spark, tables_dir):
+def user_purchase_totals_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_purchase_totals(_events(spark, tables_dir))
 
 
-def price_outliers_per_brand_from_tables(spark, tables_dir):
+def price_outliers_per_brand_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_outliers_per_brand(_events(spark, tables_dir))
 
 
-def brand_price_quantiles_from_tables(spark, tables_dir):
+def brand_price_quantiles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return brand_price_quantiles(_events(spark, tables_dir))
 
 
-def product_price_ranges_from_tables(spark, tables_dir):
+def product_price_ranges_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_price_ranges(_events(spark, tables_dir))
 
 
-def cart_abandonment_by_brand_from_tables(spark, tables_dir):
+def cart_abandonment_by_brand_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cart_abandonment_by_brand(_events(spark, tables_dir))
 
 
-def product_brand_conflicts_from_tables(spark, tables_dir):
+def product_brand_conflicts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_brand_conflicts(_events(spark, tables_dir))
 
 
-def catalog_orphan_events_from_tables(spark, tables_dir):
+def catalog_orphan_events_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_orphan_events(_events(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
-def catalog_brand_mismatch_from_tables(spark, tables_dir):
+def catalog_brand_mismatch_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_brand_mismatch(_events(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
-def brand_price_vs_list_price_from_tables(spark, tables_dir):
+def brand_price_vs_list_price_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return brand_price_vs_list_price(_events(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
-def late_arrival_report_from_tables(spark, tables_dir):
+def late_arrival_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrival_report(_events(spark, tables_dir))
 
 

@@ -20,8 +20,8 @@ from shopflow.plans import reports
 from shopflow.schemas import ALL_BRANDS, STATUS_BAD_PRICE, STATUS_OK
 from shopflow.session import fresh_subdir
 from shopflow.sources import log_lines
-from shopflow.sources.report_text import REPORT_KINDS, write_report_text
-from shopflow.sources.tables import read_log_lines, read_raw_log_folder
+from shopflow.sources.report_text import REPORT_KINDS, numbered_report_lines, write_report_text
+from shopflow.sources.tables import read_events, read_log_lines, read_raw_log_folder
 
 # Result columns of each report as the jobs return them.
 JOB_COLUMNS = {
@@ -168,8 +168,6 @@ def all_reports_job_from_tables(spark: SparkSession, tables_dir: str,
 def report_text_lines_from_tables(spark: SparkSession, tables_dir: str, report: str = "views",
                                   brand: str = ALL_BRANDS) -> DataFrame:
     """A report over the landed table rendered as numbered text lines in file order."""
-    from shopflow.sources.report_text import numbered_report_lines
-    from shopflow.sources.tables import read_events
     events = read_events(spark, tables_dir)
     return numbered_report_lines(_COMPUTE[report](events, brand), report)
 

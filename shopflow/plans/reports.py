@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.prices import signed_zero_free, usable_price
 from shopflow.operators.extremes import group_extremes
-from shopflow.operators.filters import brand_filter, event_type_filter, with_usable_price
-from shopflow.operators.quantiles import _null_safe_join, exact_median
+from shopflow.operators.filters import (
+    brand_event_filter, brand_filter, event_type_filter, with_usable_price,
+)
+from shopflow.operators.joins import null_safe_join
+from shopflow.operators.quantiles import exact_median
 from shopflow.schemas import ALL_BRANDS
 from shopflow.sources.tables import read_events
 
@@ -91,7 +94,7 @@ def brand_price_profile(events: DataFrame) -> DataFrame:
     ).where(F.col("price_count") > 0)
     medians = exact_median(_priced(events, ALL_BRANDS).select("brand", "price"),
                            ["brand"], "price").select("brand", "median_price")
-    return _null_safe_join(stats, medians, ["brand"]).select(
+    return null_safe_join(stats, medians, ["brand"]).select(
         "brand", "event_count", "price_count", "min_price", "max_price",
         "avg_price", "stddev_price", "median_price")
 
@@ -129,7 +132,6 @@ def brand_price_profile_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 def brand_event_filter_from_tables(spark: SparkSession, tables_dir: str,
                                    brand: str = ALL_BRANDS, event_type: str = "view") -> DataFrame:
-    from shopflow.operators.filters import brand_event_filter
     return brand_event_filter(read_events(spark, tables_dir), brand, event_type)
 
 
