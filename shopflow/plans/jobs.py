@@ -92,7 +92,6 @@ def run_report_job(lines: DataFrame, kind: str, out_dir: str, brand: str = ALL_B
         write_status_counts(classified, counts_dir or f"{out_dir}.invalid_records")
         report = compute_report(classified, kind, brand).persist(StorageLevel.MEMORY_AND_DISK)
         write_report_text(report, kind, out_dir)
-        report.count()
     finally:
         classified.unpersist()
     return report

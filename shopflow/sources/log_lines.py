@@ -35,7 +35,8 @@ _PIECES = "__pieces"
 
 
 def _pieces(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, ",+\\z", ""), ",", -1)
+    # rtrim with a character set removes trailing commas only (a final "\r" stays).
+    return F.split(F.rtrim(line, F.lit(",")), ",", -1)
 
 
 def _piece(i: int) -> Column:
