@@ -295,6 +295,38 @@ def late_arrival_report(events: DataFrame) -> DataFrame:
                  .alias("rows_after_day")))
 
 
+# --- price and conversion trends ---------------------------------------------------------
+
+def brand_price_index(events: DataFrame) -> DataFrame:
+    """Per brand and UTC week (Monday start): mean usable purchase price and its ratio to
+    the brand's first week with purchases, to follow discount weeks.
+
+    The first-week mean comes from a window over the brand's weekly rows, which
+    number one per week, however many purchases the brand has.
+    """
+    purchases = with_usable_price(event_type_filter(events, "purchase"))
+    week = F.date_trunc("week", utc_date("event_time").cast("timestamp")).cast("date")
+    weekly = (purchases.groupBy("brand", week.alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("purchase_count"), F.avg("price").alias("avg_price")))
+    first = Window.partitionBy("brand").orderBy("week_start")
+    base = F.first("avg_price").over(first.rowsBetween(Window.unboundedPreceding,
+                                                       Window.unboundedFollowing))
+    return weekly.withColumn("price_index", F.when(base != 0, F.col("avg_price") / base))
+
+
+def session_conversion_by_hour(events: DataFrame) -> DataFrame:
+    """Per UTC hour of day in which sessions start: sessions, purchasing sessions, conversion."""
+    sessions = (with_session(events).groupBy("user_session")
+                .agg(F.min("event_time").alias("start"),
+                     F.max(F.col("event_type") == "purchase").alias("bought")))
+    hour = F.pmod(F.floor(F.unix_micros("start") / MICROS_PER_HOUR), F.lit(24)).cast("int")
+    return (sessions.groupBy(hour.alias("start_hour"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.count_if(F.coalesce(F.col("bought"), F.lit(False))).cast("long")
+                 .alias("purchasing_sessions"))
+            .withColumn("conversion", F.col("purchasing_sessions") / F.col("sessions")))
+
+
 # --- adapters over a folder of tables ---------------------------------------------------
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,6 +413,14 @@ def brand_price_vs_list_price_from_tables(spark: SparkSession, tables_dir: str)
     return brand_price_vs_list_price(_events(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
+def brand_price_index_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return brand_price_index(_events(spark, tables_dir))
+
+
+def session_conversion_by_hour_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return session_conversion_by_hour(_events(spark, tables_dir))
+
+
 def late_arrival_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrival_report(_events(spark, tables_dir))
 
@@ -577,3 +617,31 @@ SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, count(*) AS row_
                               > CAST(timezone('UTC', event_time) AS DATE)) AS rows_after_day
 FROM shop_events GROUP BY 1
 """
+
+BRAND_PRICE_INDEX_SQL = """
+WITH w AS (
+  SELECT brand, date_trunc('week', CAST(timezone('UTC', event_time) AS DATE)) AS week_start,
+         count(*) AS purchase_count, avg(price) AS avg_price
+  FROM shop_events
+  WHERE event_type = 'purchase' AND price IS NOT NULL AND isfinite(price)
+  GROUP BY ALL
+)
+SELECT brand, CAST(week_start AS DATE) AS week_start, purchase_count, avg_price,
+       CASE WHEN first(avg_price) OVER (PARTITION BY brand ORDER BY week_start
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) <> 0
+            THEN avg_price / first(avg_price) OVER (PARTITION BY brand ORDER BY week_start
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) END AS price_index
+FROM w
+"""
+
+SESSION_CONVERSION_BY_HOUR_SQL = """
+WITH s AS (
+  SELECT user_session, min(event_time) AS start, bool_or(event_type = 'purchase') AS bought
+  FROM shop_events WHERE user_session IS NOT NULL AND user_session <> ''
+  GROUP BY user_session
+)
+SELECT CAST(hour(timezone('UTC', start)) AS INTEGER) AS start_hour, count(*) AS sessions,
+       count(*) FILTER (WHERE coalesce(bought, false)) AS purchasing_sessions,
+       CAST(count(*) FILTER (WHERE coalesce(bought, false)) AS DOUBLE) / count(*) AS conversion
+FROM s GROUP BY 1
+"""
