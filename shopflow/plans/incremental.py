@@ -202,14 +202,17 @@ def upsert_daily_brand_stats(events: DataFrame, store_root: str) -> DataFrame:
 
 
 def incremental_view_count_upsert_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the arrival days in order to a stored per-product view-count table; return it."""
     return upsert_view_counts(read_events(spark, tables_dir), fresh_subdir(spark, "view-counts"))
 
 
 def incremental_brand_stats_merge_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the arrival days in order into stored per-brand price state; return the statistics."""
     return merge_brand_stats(read_events(spark, tables_dir), fresh_subdir(spark, "brand-stats"))
 
 
 def brand_daily_stats_upsert_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the per-(event date, brand) price table through the arrival days; return it."""
     return upsert_daily_brand_stats(read_events(spark, tables_dir),
                                     fresh_subdir(spark, "daily-brand-stats"))
 

@@ -135,31 +135,37 @@ def _job(spark: SparkSession, tables_dir: str, kind: str, brand: str) -> DataFra
 
 def view_count_report_job_from_tables(spark: SparkSession, tables_dir: str,
                                       brand: str = ALL_BRANDS) -> DataFrame:
+    """Raw lines to the sorted text report of views per product; returns its rows."""
     return _job(spark, tables_dir, "views", brand)
 
 
 def avg_purchase_price_report_job_from_tables(spark: SparkSession, tables_dir: str,
                                               brand: str = ALL_BRANDS) -> DataFrame:
+    """Raw lines to the text report of the mean purchase price per brand; returns its rows."""
     return _job(spark, tables_dir, "average", brand)
 
 
 def price_extremes_report_job_from_tables(spark: SparkSession, tables_dir: str,
                                           brand: str = ALL_BRANDS) -> DataFrame:
+    """Raw lines to the text report of each brand's cheapest and dearest product; returns its rows."""
     return _job(spark, tables_dir, "extremes", brand)
 
 
 def price_stddev_report_job_from_tables(spark: SparkSession, tables_dir: str,
                                         brand: str = ALL_BRANDS) -> DataFrame:
+    """Raw lines to the text report of the sample price deviation per brand; returns its rows."""
     return _job(spark, tables_dir, "stddev", brand)
 
 
 def price_median_report_job_from_tables(spark: SparkSession, tables_dir: str,
                                         brand: str = ALL_BRANDS) -> DataFrame:
+    """Raw lines to the text report of the exact median price per brand; returns its rows."""
     return _job(spark, tables_dir, "median", brand)
 
 
 def all_reports_job_from_tables(spark: SparkSession, tables_dir: str,
                                 brand: str = ALL_BRANDS) -> DataFrame:
+    """All five text reports and the status counts from one read of the raw lines; returns lines written per report."""
     return run_all_reports(read_log_lines(spark, tables_dir),
                            fresh_subdir(spark, "all-reports"), brand)
 

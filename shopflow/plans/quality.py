@@ -71,15 +71,18 @@ def inactivity_sessions_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def duplicate_delivery_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC arrival day: rows, repeat deliveries and repeats at an equal arrival time."""
     return delivery_counts_per_day(read_events(spark, tables_dir))
 
 
 def event_dedup_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the events once each, with their first arrival time, and return the written table."""
     return write_deduplicated_events(read_events(spark, tables_dir),
                                      fresh_subdir(spark, "events-dedup"))
 
 
 def bad_line_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the unusable raw lines with their reason to a quarantine table and return it."""
     return write_quarantine(read_log_lines(spark, tables_dir), fresh_subdir(spark, "quarantine"))
 
 
