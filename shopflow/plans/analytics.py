@@ -305,7 +305,9 @@ def brand_price_index(events: DataFrame) -> DataFrame:
     number one per week, however many purchases the brand has.
     """
     purchases = with_usable_price(event_type_filter(events, "purchase"))
-    week = F.date_trunc("week", utc_date("event_time").cast("timestamp")).cast("date")
+    day = utc_date("event_time")
+    # dayofweek is 1 for Sunday ... 7 for Saturday; step back to the Monday.
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)).cast("int"))
     weekly = (purchases.groupBy("brand", week.alias("week_start"))
               .agg(F.count(F.lit(1)).alias("purchase_count"), F.avg("price").alias("avg_price")))
     first = Window.partitionBy("brand").orderBy("week_start")
