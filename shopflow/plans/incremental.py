@@ -186,9 +186,14 @@ def upsert_daily_brand_stats(events: DataFrame, store_root: str) -> DataFrame:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch").parquet(staging))
         done.add(day)
-        landed = spark.read.schema(STAGING_SCHEMA).parquet(staging)
-        scope = landed.where(F.col("event_date").isin(touches[day])
-                             & F.col("batch").isin(sorted(done)))
+        # Read the touched date partitions by path, so the listing stays proportional
+        # to the batch, not to the whole staging history.
+        paths = [f"{staging}/event_date={d}" for d in touches[day] if d is not None]
+        if None in touches[day]:
+            paths.append(f"{staging}/event_date=__HIVE_DEFAULT_PARTITION__")
+        landed = (spark.read.schema(STAGING_SCHEMA).option("basePath", staging)
+                  .parquet(*paths))
+        scope = landed.where(F.col("batch").isin(sorted(done)))
         stats = daily_brand_price_stats(scope.drop("event_date"))
         (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(table))
