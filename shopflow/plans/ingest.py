@@ -35,8 +35,9 @@ def bad_line_quarantine_rows_from_tables(spark: SparkSession, tables_dir: str) -
 
 
 # DuckDB statements over the raw line table.  They split lines the same way:
-# trailing commas removed, then every comma splits.
-_PIECES_CTE = """
+# trailing commas removed, then every comma splits.  LINE_CLASSIFICATION_CTE
+# ends in relation k: the pieces p, field_count, trimmed id and price text, status.
+LINE_CLASSIFICATION_CTE = """
 WITH s AS (
   SELECT source_file, line_no, line,
          string_split(regexp_replace(line, ',+$', ''), ',') AS p
@@ -58,7 +59,7 @@ WITH s AS (
 )
 """
 
-LINE_STATUS_SQL = _PIECES_CTE + """
+LINE_STATUS_SQL = LINE_CLASSIFICATION_CTE + """
 SELECT source_file, line_no, field_count, status FROM k
 """
 
@@ -74,7 +75,7 @@ SELECT source_file, line_no,
 FROM s
 """
 
-TYPED_EVENT_PROJECTION_SQL = _PIECES_CTE + """
+TYPED_EVENT_PROJECTION_SQL = LINE_CLASSIFICATION_CTE + """
 SELECT source_file, line_no, p[1] AS event_time, p[2] AS event_type,
        CAST(pid_text AS INTEGER) AS product_id, p[4] AS category_id, p[5] AS category_code,
        p[6] AS brand,
@@ -83,7 +84,7 @@ SELECT source_file, line_no, p[1] AS event_time, p[2] AS event_type,
 FROM k WHERE status IN ('ok', 'bad_price')
 """
 
-INVALID_RECORD_SUMMARY_SQL = _PIECES_CTE + """
+INVALID_RECORD_SUMMARY_SQL = LINE_CLASSIFICATION_CTE + """
 SELECT CAST(count(*) FILTER (WHERE status = 'bad_field_count') AS BIGINT) AS invalid_record_count,
        CAST(count(*) FILTER (WHERE status = 'bad_product_id') AS BIGINT) AS bad_product_id_count,
        CAST(count(*) FILTER (WHERE status = 'bad_price') AS BIGINT) AS bad_price_count,
@@ -92,7 +93,7 @@ SELECT CAST(count(*) FILTER (WHERE status = 'bad_field_count') AS BIGINT) AS inv
 FROM k
 """
 
-BAD_LINE_QUARANTINE_SQL = _PIECES_CTE + """
+BAD_LINE_QUARANTINE_SQL = LINE_CLASSIFICATION_CTE + """
 SELECT source_file, line_no, line, status AS reason
 FROM k WHERE status IN ('bad_field_count', 'bad_product_id')
 """
@@ -105,7 +106,7 @@ def event_log_landing_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return landing.landed_table(spark, root)
 
 
-EVENT_LOG_LANDING_SQL = _PIECES_CTE + """
+EVENT_LOG_LANDING_SQL = LINE_CLASSIFICATION_CTE + """
 SELECT source_file, line_no,
        CASE WHEN regexp_full_match(p[1], '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC')
             THEN TRY_CAST(substr(p[1], 1, 19) || '+00' AS TIMESTAMPTZ) END AS event_time,

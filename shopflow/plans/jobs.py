@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.plans import reports
+from shopflow.plans.ingest import LINE_CLASSIFICATION_CTE
 from shopflow.schemas import ALL_BRANDS, STATUS_BAD_PRICE, STATUS_OK
 from shopflow.session import fresh_subdir
 from shopflow.sources import log_lines
@@ -177,39 +178,29 @@ def report_text_lines_from_tables(spark: SparkSession, tables_dir: str, report:
     return numbered_report_lines(_COMPUTE[report](events, brand), report)
 
 
-# DuckDB statements for the job results over the raw line table (brand 'all').
-_TYPED_CTE = """
-WITH s AS (
-  SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS p FROM shop_log_lines
-), c AS (
-  SELECT p, len(p) AS n, trim(p[3], ' ') AS pid_text, trim(p[7], ' ') AS price_text FROM s
-), k AS (
+# DuckDB statements for the job results over the raw line table (brand 'all'),
+# on top of the line classification statement of the ingest queries.
+_TYPED_CTE = LINE_CLASSIFICATION_CTE + """
+, t AS (
   SELECT p[2] AS event_type, TRY_CAST(pid_text AS INTEGER) AS product_id, p[6] AS brand,
-         TRY_CAST(price_text AS DOUBLE) AS price,
-    CASE WHEN n <> 9 THEN 'bad_field_count'
-         WHEN NOT regexp_full_match(pid_text, '[+-]?[0-9]+')
-              OR TRY_CAST(pid_text AS INTEGER) IS NULL THEN 'bad_product_id'
-         WHEN NOT regexp_full_match(price_text, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?')
-              OR TRY_CAST(price_text AS DOUBLE) IS NULL
-              OR NOT isfinite(TRY_CAST(price_text AS DOUBLE)) THEN 'bad_price'
-         ELSE 'ok' END AS status
-  FROM c
+         TRY_CAST(price_text AS DOUBLE) AS price, status
+  FROM k
 )
 """
 
 VIEW_COUNT_REPORT_SQL = _TYPED_CTE + """
-SELECT product_id, count(*) AS view_count FROM k
+SELECT product_id, count(*) AS view_count FROM t
 WHERE status IN ('ok', 'bad_price') AND event_type = 'view' GROUP BY product_id
 """
 
 AVG_PURCHASE_PRICE_REPORT_SQL = _TYPED_CTE + """
-SELECT brand, avg(price) AS avg_price FROM k
+SELECT brand, avg(price) AS avg_price FROM t
 WHERE status = 'ok' AND event_type = 'purchase' GROUP BY brand
 """
 
 PRICE_EXTREMES_REPORT_SQL = _TYPED_CTE + """
 , p AS (SELECT brand, product_id, CASE WHEN price = 0 THEN 0.0 ELSE price END AS price
-        FROM k WHERE status = 'ok')
+        FROM t WHERE status = 'ok')
 SELECT brand, 'min' AS kind, min(price) AS price,
        arg_min(product_id, (price, product_id)) AS product_id FROM p GROUP BY brand
 UNION ALL
@@ -218,9 +209,9 @@ SELECT brand, 'max' AS kind, max(price) AS price,
 """
 
 PRICE_STDDEV_REPORT_SQL = _TYPED_CTE + """
-SELECT brand, stddev_samp(price) AS stddev_price FROM k WHERE status = 'ok' GROUP BY brand
+SELECT brand, stddev_samp(price) AS stddev_price FROM t WHERE status = 'ok' GROUP BY brand
 """
 
 PRICE_MEDIAN_REPORT_SQL = _TYPED_CTE + """
-SELECT brand, median(price) AS median_price FROM k WHERE status = 'ok' GROUP BY brand
+SELECT brand, median(price) AS median_price FROM t WHERE status = 'ok' GROUP BY brand
 """
