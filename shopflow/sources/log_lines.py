@@ -64,7 +64,7 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "li
     The result passes through a one-row ``inline`` generator.  Filters on the
     status or price are then applied above it instead of being pushed down
     and inlined into the scan, which would evaluate the split and the number
-    parsing once per reference in the filter instead of once per line.
+    parsing once per mention in the filter instead of once per line.
     """
     field_count = F.size(F.col(_PIECES)).cast("int")
     product_id = F.col("__product_id")
