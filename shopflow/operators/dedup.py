@@ -10,8 +10,6 @@ millions of times is reduced inside each task before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,20 +26,30 @@ def first_deliveries(events: DataFrame, identity: Sequence[str] = EVENT_IDENTITY
 def delivery_counts_per_day(events: DataFrame, identity: Sequence[str] = EVENT_IDENTITY) -> DataFrame:
     """Per UTC arrival day: rows, repeats of an earlier delivery, and repeats at an equal time.
 
-    Copies are ordered by received_at; the first is the original.  Rows are
-    first counted per (event, received_at); the earliest arrival of each event
-    is joined back on the null-safe identity, so no step needs all copies of
-    an event in one window.
+    Copies are ordered by received_at; the first is the original.  Three
+    aggregations give the counts without joining rows back on the identity:
+
+    - repeats  = rows - originals, each event's original falling on the day of
+      its earliest received_at;
+    - exact repeats = rows - distinct (event, received_at) pairs, since among the
+      copies sharing one arrival time all but the first repeat an earlier copy.
+
+    Each aggregation combines map-side, and the three results have one row per
+    day.
     """
     identity = list(identity)
-    per_arrival = events.groupBy(*identity, "received_at").agg(F.count(F.lit(1)).alias("__c"))
-    firsts = (events.groupBy(*identity).agg(F.min("received_at").alias("__first"))
-              .select(*[F.col(c).alias(f"__k_{c}") for c in identity], "__first"))
-    cond = reduce(lambda a, b: a & b,
-                  [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in identity])
-    joined = per_arrival.join(firsts, cond)
-    is_first = (F.col("received_at") == F.col("__first")).cast("long")
-    return (joined.groupBy(utc_date("received_at").alias("received_date"))
-            .agg(F.sum("__c").alias("row_count"),
-                 (F.sum("__c") - F.sum(is_first)).alias("repeat_count"),
-                 F.sum(F.col("__c") - 1).alias("exact_repeat_count")))
+    day = utc_date("received_at")
+    rows = events.groupBy(day.alias("received_date")).agg(F.count(F.lit(1)).alias("row_count"))
+    arrivals = (events.select(*identity, "received_at").distinct()
+                .groupBy(day.alias("received_date"))
+                .agg(F.count(F.lit(1)).alias("__arrivals")))
+    originals = (events.groupBy(*identity).agg(F.min("received_at").alias("received_at"))
+                 .groupBy(day.alias("received_date"))
+                 .agg(F.count(F.lit(1)).alias("__originals")))
+    counts = (rows.join(arrivals, "received_date", "left")
+              .join(originals, "received_date", "left"))
+    zero = F.lit(0).cast("long")
+    return counts.select(
+        "received_date", "row_count",
+        (F.col("row_count") - F.coalesce("__originals", zero)).alias("repeat_count"),
+        (F.col("row_count") - F.coalesce("__arrivals", zero)).alias("exact_repeat_count"))
