@@ -25,10 +25,12 @@ def value_changes(df: DataFrame, key: str, ts: str, value: str,
     rows = (df.select(F.col(key).alias("__k"), F.col(ts).alias("__ts"), F.col(value).alias("__v"))
             .withColumn("__b", F.floor(F.unix_micros("__ts") / bucket_micros)))
     in_slice = Window.partitionBy("__k", "__b").orderBy("__ts", "__v")
-    with_prev = rows.withColumn("__prev", F.lag("__v").over(in_slice))
-    slice_last = (rows.groupBy("__k", "__b")
-                  .agg(F.max(F.struct("__ts", "__v")).alias("__last"))
-                  .withColumn("__carry", F.lag(F.col("__last.__v")).over(
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Both windows share the slice's sort; the slice's last value rides along.
+    with_prev = (rows.withColumn("__prev", F.lag("__v").over(in_slice))
+                 .withColumn("__slice_last", F.last("__v").over(whole_slice)))
+    slice_last = (with_prev.groupBy("__k", "__b").agg(F.first("__slice_last").alias("__last"))
+                  .withColumn("__carry", F.lag("__last").over(
                       Window.partitionBy("__k").orderBy("__b")))
                   .select("__k", "__b", "__carry"))
     joined = with_prev.join(slice_last, ["__k", "__b"])
