@@ -49,6 +49,31 @@ def read_raw_log_folder(spark: SparkSession, path: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line")))
 
 
+def numbered_file_lines(files: DataFrame) -> DataFrame:
+    """(source_file, line_no, line) from rows of (source_file, whole file text).
+
+    Lines end at ``\n``; a final line break does not start an extra line, and a
+    carriage return stays part of its line.
+    """
+    text = F.col("value")
+    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
+    return (files.select("source_file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+            .select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+
+
+def read_raw_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every text file below ``path`` as numbered lines (source_file, line_no, line).
+
+    Each file is read whole (one task per file) so its lines can be numbered;
+    delivered log files are small (tens of thousands of lines), and large
+    folders still spread over many tasks, one per file.
+    """
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("source_file"), "value"))
+    return numbered_file_lines(files)
+
+
 def nine_field_line(df: DataFrame) -> DataFrame:
     """Render typed or text events back into the comma-joined log format."""
     return df.select(F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit(""))

@@ -159,3 +159,38 @@ def test_all_reports_job(spark, log_folder, tmp_path):
               jobs.run_all_reports(read_raw_log_folder(spark, log_folder), out, "all").collect()}
     assert result == {"views": 7, "average": 3, "extremes": 12, "stddev": 6, "median": 6}
     assert read_report(f"{out}/median") == ",2.0\nAcme,99.0\nacme,15.0\nbolt,5.0\nsolo,7.5\nzero,0.0\n"
+
+
+def test_raw_files_are_numbered_per_file(spark, tmp_path):
+    from shopflow.sources.tables import read_raw_log_files
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    # Made-up delivery files: one ending in a line break, one not, one with a carriage return.
+    (folder / "a.csv").write_text("l1\nl2\n")
+    (folder / "b.csv").write_text("m1\n\nm3")
+    (folder / "c.csv").write_text("n1\r\nn2\n")
+    got = {(r.source_file.rsplit("/", 1)[-1], r.line_no): r.line
+           for r in read_raw_log_files(spark, str(folder)).collect()}
+    assert got == {("a.csv", 1): "l1", ("a.csv", 2): "l2", ("b.csv", 1): "m1", ("b.csv", 2): "",
+                   ("b.csv", 3): "m3", ("c.csv", 1): "n1\r", ("c.csv", 2): "n2"}
+
+
+def test_landing_stream_from_raw_files(spark, sf001, tmp_path):
+    from shopflow.sources import landing, log_lines
+    from shopflow.sources.tables import read_log_lines, read_raw_log_files
+    from shopflow.streaming import jobs as streaming
+    from shopflow.streaming.io import raw_log_file_stream, run_to_end
+    lines = read_log_lines(spark, sf001)
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    for i, f in enumerate(sorted(r.source_file for r in lines.select("source_file").distinct().collect())):
+        rows = lines.where(lines.source_file == f).orderBy("line_no").select("line").collect()
+        (folder / f"part-{i}.csv").write_text("".join(r.line + "\n" for r in rows))
+    root = str(tmp_path / "landing")
+    run_to_end(streaming.start_log_landing(raw_log_file_stream(spark, str(folder), 1), root,
+                                           f"{root}/_checkpoint"))
+    raw = read_raw_log_files(spark, str(folder))
+    assert raw.count() == lines.count()
+    landed = landing.landed_table(spark, root)
+    assert landed.count() == log_lines.landed_events(raw).count()
+    assert landed.select("source_file", "line_no").distinct().count() == landed.count()
