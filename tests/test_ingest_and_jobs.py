@@ -194,3 +194,9 @@ def test_landing_stream_from_raw_files(spark, sf001, tmp_path):
     landed = landing.landed_table(spark, root)
     assert landed.count() == log_lines.landed_events(raw).count()
     assert landed.select("source_file", "line_no").distinct().count() == landed.count()
+
+
+def test_command_line_usage_error():
+    from shopflow.__main__ import main
+    assert main(["nonsense"]) == 2
+    assert main(["views", "in", "out"]) == 2
