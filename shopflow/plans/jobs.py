@@ -5,9 +5,10 @@ report, computes one report for one brand (or ``all``) and writes it as
 headerless text lines in report order.  An existing output folder is an
 error, so a job never overwrites an earlier result.
 
-Each job is one lazy plan from the lines to the written text; the only
-materialisations are the write itself and the (small) report result, which
-is kept so that the caller gets the rows without a second pass.
+A job reads its lines once: the five narrow columns the reports need are
+classified in one pass and persisted, then the status counts and the report
+are computed from them.  The (small) report result is kept as well, so the
+caller gets its rows without another pass.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from shopflow.plans import reports
 from shopflow.plans.ingest import LINE_CLASSIFICATION_CTE
-from shopflow.schemas import ALL_BRANDS, STATUS_BAD_PRICE, STATUS_OK
+from shopflow.schemas import (
+    ALL_BRANDS, STATUS_BAD_FIELD_COUNT, STATUS_BAD_PRICE, STATUS_BAD_PRODUCT_ID, STATUS_OK,
+)
 from shopflow.session import fresh_subdir
 from shopflow.sources import log_lines
 from shopflow.sources.report_text import REPORT_KINDS, numbered_report_lines, write_report_text
@@ -55,10 +58,11 @@ def classified_events(lines: DataFrame) -> DataFrame:
 
 
 def status_counts(classified: DataFrame) -> DataFrame:
+    """One row of line status counts over classified lines."""
     s = F.col("status")
     return classified.agg(
-        F.count_if(s == "bad_field_count").cast("long").alias("invalid_record_count"),
-        F.count_if(s == "bad_product_id").cast("long").alias("bad_product_id_count"),
+        F.count_if(s == STATUS_BAD_FIELD_COUNT).cast("long").alias("invalid_record_count"),
+        F.count_if(s == STATUS_BAD_PRODUCT_ID).cast("long").alias("bad_product_id_count"),
         F.count_if(s == STATUS_BAD_PRICE).cast("long").alias("bad_price_count"),
         F.count_if(s == STATUS_OK).cast("long").alias("ok_count"),
         F.count(F.lit(1)).cast("long").alias("total_count"),
