@@ -63,12 +63,14 @@ def distinct_viewers_per_product_approx(events: DataFrame) -> DataFrame:
 def heavy_hitter_products_approx(events: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Products with at least ``share`` of all views, with their view counts.
 
-    The total number of views is a scalar subquery, computed once and used as
-    a literal in the filter.
+    The total number of views is a scalar subquery over the per-product
+    counts, computed once and used as a literal in the filter.
     """
     views = event_type_filter(events, "view").select("product_id")
-    total = views.agg(F.count(F.lit(1)).alias("v")).scalar()
     counts = views.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_view_count"))
+    # The total is summed from the per-product counts, so it reuses their
+    # aggregation instead of scanning the views a second time.
+    total = counts.agg(F.sum("approx_view_count")).scalar()
     return counts.where(F.col("approx_view_count") >= F.lit(share) * total)
 
 
