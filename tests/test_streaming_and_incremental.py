@@ -141,6 +141,7 @@ def test_watermarked_hourly_views_emit_each_hour_once(spark, tmp_path):
 
     from shopflow.schemas import EVENTS_SCHEMA
 
+    # Made-up view rows of one brand, arriving in two files.
     def row(hh, mm):
         t = datetime(2026, 10, 1, hh, mm, tzinfo=timezone.utc)
         return (t, "view", 1, 1, None, "b", 1.0, 7, "s", t)
