@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.calendar import utc_date
 from shopflow.functions.prices import signed_zero_free, usable_price
-from shopflow.operators.bands import bands_of_group
+from shopflow.operators.bands import bands_of_group, distributed_three_bands
 from shopflow.operators.components import connected_components
 from shopflow.operators.coview import top_partners
 from shopflow.operators.filters import event_type_filter, with_session, with_usable_price
+from shopflow.operators.joins import null_safe_join
 from shopflow.sources.tables import read_events
 
 
@@ -46,20 +47,39 @@ BANDS_SCHEMA = ("brand string, band int, low_price double, high_price double, "
                 "row_count bigint, mean_price double")
 
 
-def brand_price_bands(events: DataFrame) -> DataFrame:
+GROUPED_BAND_LIMIT = 100_000
+
+
+def brand_price_bands(events: DataFrame, grouped_limit: int = GROUPED_BAND_LIMIT) -> DataFrame:
     """Budget, mid and premium bands per brand minimising within-band squared deviation.
 
-    Rows are first reduced to distinct (brand, price) with counts, so each
-    brand's group holds its distinct prices, not its rows; brands with fewer
-    than three distinct prices get no bands.
+    Rows are first reduced to distinct (brand, price) with counts.  A brand with
+    at most ``grouped_limit`` distinct prices is solved in one grouped-map call
+    (its group is bounded by that limit); a brand with more is solved by the
+    distributed divide and conquer, which never puts the brand in one task.
+    Brands with fewer than three distinct prices get no bands.
     """
     distinct_prices = (with_usable_price(events).withColumn("price", signed_zero_free("price"))
                        .groupBy("brand", "price").agg(F.count(F.lit(1)).alias("n")))
-    enough = (distinct_prices.groupBy("brand").agg(F.count(F.lit(1)).alias("d"))
-              .where(F.col("d") >= 3).select(F.col("brand").alias("__b")))
-    eligible = distinct_prices.join(enough, distinct_prices["brand"].eqNullSafe(enough["__b"]),
-                                    "left_semi")
-    return eligible.groupBy("brand").applyInPandas(bands_of_group, BANDS_SCHEMA)
+    sizes = (distinct_prices.groupBy("brand").agg(F.count(F.lit(1)).alias("d"))
+             .where(F.col("d") >= 3).select(F.col("brand").alias("__b"), "d"))
+    with_size = distinct_prices.join(sizes, distinct_prices["brand"].eqNullSafe(sizes["__b"]))
+    small = with_size.where(F.col("d") <= grouped_limit).select("brand", "price", "n")
+    bands = small.groupBy("brand").applyInPandas(bands_of_group, BANDS_SCHEMA)
+    large = with_size.where(F.col("d") > grouped_limit).select("brand", "price", "n")
+    if large.isEmpty():
+        return bands
+    splits, prefix = distributed_three_bands(large)
+    ranked = null_safe_join(prefix.select("brand", "price", "idx"), splits, ["brand"])
+    ranked = null_safe_join(ranked, large, ["brand", "price"])
+    band = F.when(F.col("idx") <= F.col("i"), 1).when(F.col("idx") <= F.col("j"), 2).otherwise(3)
+    solved = (ranked.groupBy("brand", band.alias("band"))
+              .agg(F.min("price").alias("low_price"), F.max("price").alias("high_price"),
+                   F.sum("n").alias("row_count"),
+                   (F.sum(F.col("n") * F.col("price")) / F.sum("n")).alias("mean_price"))
+              .select("brand", F.col("band").cast("int"), "low_price", "high_price",
+                      F.col("row_count").cast("long"), "mean_price"))
+    return bands.unionByName(solved)
 
 
 # --- purchase propensity -----------------------------------------------------------------

@@ -164,3 +164,34 @@ def test_top_partners_match_brute_force(spark, seed, pair_limit):
     links = spark.createDataFrame(rows, "user_session string, product_id bigint")
     got = {tuple(r) for r in top_partners(links, "user_session", "product_id", 5, pair_limit).collect()}
     assert got == _brute_force_partners(rows)
+
+
+def test_distributed_band_split_is_optimal(spark):
+    # Generated brands forced through the distributed solver (grouped_limit=0).
+    rng = np.random.default_rng(11)
+    rows, expected = [], {}
+    for b in range(8):
+        d = int(rng.integers(3, 25))
+        values = np.sort(rng.choice(np.round(rng.lognormal(3, 1, 400), 2), d, replace=False))
+        weights = rng.integers(1, 6, d)
+        expected[f"b{b}"] = (values, weights.astype(float))
+        for v, w in zip(values, weights):
+            rows += [("view", 1, f"b{b}", float(v))] * int(w)
+    events = spark.createDataFrame(rows, "event_type string, product_id bigint, brand string, price double")
+    got = models.brand_price_bands(events, grouped_limit=0).toPandas()
+    for brand, (values, weights) in expected.items():
+        g = got[got.brand == brand].sort_values("band")
+        assert list(g.band) == [1, 2, 3]
+        i = int(np.searchsorted(values, g.high_price.values[0], side="right"))
+        j = int(np.searchsorted(values, g.high_price.values[1], side="right"))
+        best, _ = _brute_force_bands(values, weights)
+        assert _cost(values, weights, (i, j)) <= best * (1 + 1e-9) + 1e-9
+
+
+def test_distributed_and_grouped_bands_agree(spark, sf001):
+    events = read_events(spark, sf001)
+    key = ["brand", "band"]
+    a = models.brand_price_bands(events).toPandas().fillna({"brand": "<null>"}).sort_values(key)
+    b = models.brand_price_bands(events, grouped_limit=0).toPandas().fillna({"brand": "<null>"}).sort_values(key)
+    assert a[key + ["row_count"]].values.tolist() == b[key + ["row_count"]].values.tolist()
+    assert np.allclose(a.mean_price.values, b.mean_price.values)
