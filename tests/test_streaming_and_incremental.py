@@ -189,3 +189,23 @@ def test_line_count_and_landing_streams(spark, sf001, tmp_path):
     assert_same_rows(landing.landed_table(spark, root), log_lines.landed_events(lines).toPandas())
     assert_same_rows(landing.quarantine_table(spark, root),
                      log_lines.quarantine_lines(lines).toPandas())
+
+
+def test_snapshot_keeps_current_rows(spark, arrivals, tmp_path):
+    from shopflow.streaming.io import snapshot_changelog
+    events, paths = arrivals
+    out = str(tmp_path / "out")
+    src = tmp_path / "src"
+    src.mkdir()
+    from shopflow.schemas import EVENTS_SCHEMA
+    half = len(paths) // 2
+    for run, files in enumerate((paths[:half], paths[half:])):
+        for p in files:
+            spark.read.parquet(p).write.mode("append").parquet(str(src / "events"))
+        stream = (spark.readStream.schema(EVENTS_SCHEMA).option("maxFilesPerTrigger", 3)
+                  .parquet(str(src / "events")))
+        run_to_end(streaming.start_product_view_counts(stream, out, f"{out}/_checkpoint"))
+        if run == 0:
+            snapshot_changelog(spark, out, ["product_id"], streaming.VIEW_COUNTS_SCHEMA)
+    assert_same_rows(streaming.product_view_counts_current(spark, out),
+                     reports.product_view_counts(events).toPandas())
