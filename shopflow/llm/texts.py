@@ -8,13 +8,16 @@ ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+#: Bytes that pass between Spark and Python at once, but for a single longer row.
+BATCH_BYTES = 4 << 20
 #: Bytes of text that are worked on at once; a longer text is taken alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 _STEP = 0x9E3779B97F4A7C15
@@ -31,6 +34,13 @@ LETTER_WORDS = np.zeros(256, bool)
 LETTER_WORDS[0x30:0x3A] = LETTER_WORDS[0x41:0x5B] = LETTER_WORDS[0x61:0x7B] = LETTER_WORDS[0x80:] = True
 
 
+def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: str) -> DataFrame:
+    """``rows.mapInArrow``, with the session's batches held to BATCH_BYTES so that long texts don't fill the memory."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all others."""
     x = x ^ (x >> np.uint64(33))
