@@ -8,14 +8,12 @@ O(1); the best two-band split of each prefix has split points that never
 decrease as the prefix grows, so divide and conquer finds all of them with
 O(D log D) cost evaluations, and the third band closes the minimum.
 
-``three_band_split`` solves one key in memory; ``distributed_three_bands`` runs
-the same divide and conquer as Spark jobs for keys with very many distinct values.
+The divide and conquer runs as Spark jobs over all keys at once, so a key with very
+many distinct values is spread over many tasks.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,58 +22,6 @@ from shopflow.operators.quantiles import order_bucket
 from shopflow.session import shared_dir
 
 
-def three_band_split(values: np.ndarray, weights: np.ndarray) -> tuple[int, int]:
-    """Indices (i, j) so that bands are values[:i], values[i:j], values[j:]; values sorted, distinct."""
-    d = len(values)
-    # Deviations do not change under a shift; centring keeps the prefix sums small.
-    values = values - np.average(values, weights=weights)
-    w = np.concatenate([[0.0], np.cumsum(weights, dtype=float)])
-    s1 = np.concatenate([[0.0], np.cumsum(weights * values, dtype=float)])
-    s2 = np.concatenate([[0.0], np.cumsum(weights * values * values, dtype=float)])
-
-    def sse(a, b):
-        n = w[b] - w[a]
-        return (s2[b] - s2[a]) - (s1[b] - s1[a]) ** 2 / n
-
-    # best[j]: least cost of splitting values[:j] into two non-empty bands, at split arg[j].
-    best = np.full(d + 1, np.inf)
-    arg = np.zeros(d + 1, dtype=np.int64)
-    stack = [(2, d - 1, 1, d - 2)]
-    while stack:
-        lo, hi, opt_lo, opt_hi = stack.pop()
-        if lo > hi:
-            continue
-        mid = (lo + hi) // 2
-        cands = np.arange(opt_lo, min(opt_hi, mid - 1) + 1)
-        costs = sse(0, cands) + sse(cands, np.full_like(cands, mid))
-        k = int(np.argmin(costs))
-        best[mid], arg[mid] = costs[k], cands[k]
-        stack.append((lo, mid - 1, opt_lo, int(cands[k])))
-        stack.append((mid + 1, hi, int(cands[k]), opt_hi))
-    js = np.arange(2, d)
-    totals = best[js] + sse(js, np.full_like(js, d))
-    j = int(js[int(np.argmin(totals))])
-    return int(arg[j]), j
-
-
-def bands_of_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Grouped-map function: distinct (key, price, n) rows of one key in, three band rows out."""
-    pdf = pdf.sort_values("price")
-    values = pdf["price"].to_numpy(dtype=float)
-    weights = pdf["n"].to_numpy(dtype=float)
-    key = pdf["brand"].iloc[0]
-    i, j = three_band_split(values, weights)
-    rows = []
-    for band, (a, b) in enumerate([(0, i), (i, j), (j, len(values))], start=1):
-        wsum = weights[a:b].sum()
-        rows.append((key, band, values[a], values[b - 1], int(wsum),
-                     float((weights[a:b] * values[a:b]).sum() / wsum)))
-    return pd.DataFrame(rows, columns=["brand", "band", "low_price", "high_price",
-                                       "row_count", "mean_price"])
-
-
-# --- distributed solver for keys with very many distinct values ---------------------
-
 def _prefix_sums(distinct: DataFrame, key: str, value: str, weight: str) -> DataFrame:
     """(key, idx, W, S1, S2): inclusive prefix sums of weight, weight*x, weight*x^2 over the
     key's distinct values in ascending order, x centred on the key's mean; idx = 1..D.
@@ -116,7 +62,7 @@ def distributed_three_bands(distinct: DataFrame, key: str = "brand", value: str
 
     Computed level by level.
 
-    The divide and conquer of ``three_band_split`` runs as Spark jobs: each level
+    Each level
     explodes every open subproblem's candidate splits (O(D) rows per key per level),
     joins their prefix sums, keeps the cheapest per subproblem and opens the two
     halves.  About log2(D) levels; each level's state is checkpointed.  Keys need at

@@ -1,22 +1,19 @@
-"""Top co-occurring partners per member, exact, without expanding large groups into pairs.
+"""Top co-occurring partners per member, exact, for groups of every size.
 
 shared(p, q) is the number of groups (sessions) containing both p and q.  A
-group with k members holds k*(k-1) ordered pairs, so one group with a third of
-all rows cannot be expanded.  Groups are therefore split by size:
+group with k members holds k*(k-1) ordered pairs, so a group with a third of all
+rows must not be expanded.  Two facts keep the work small:
 
-- small groups (at most ``pair_limit`` members) emit their pairs: at most
-  ``pair_limit`` per input row;
-- large groups are never expanded.  Each member's set of large groups is its
-  signature; members with equal signatures form a class, and every member q of
-  a class g shares exactly |sig(p) & sig(g)| large groups with p.
+- Members that share two or more groups share one that is the largest group of
+  neither.  So each member's row in its own largest group is left out of the
+  pairing, and all such pairs are still met.  What a largest group adds to a
+  pair's count is looked up for the pairs met.
+- Members that share a single group all score 1, so of those only the lowest ids
+  can rank.  A member with fewer than ``k`` better partners finds its others among
+  the first 2 * k members of its groups.
 
-For member p the candidates are its small-group partners A(p), scored exactly
-(small pairs plus the intersection of the two signatures), and, for every class
-g meeting p's signature, the members of g outside A(p).  Those all score
-|sig(p) & sig(g)|, so only the lowest ids matter: the first
-k + |A(p) & g| + 1 members of g by id always contain k eligible ones.  The work
-is bounded by the input rows times ``pair_limit`` plus the (member, class)
-pairs, never by the square of a group.
+Pairs that really share several large groups have to be counted; that work is cut
+into blocks of members, so that no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -24,55 +21,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.sources.staging import staged
+
+#: Members of a group that one side of a block of pairs holds, about.
+BLOCK_MEMBERS = 256
 
-def top_partners(links: DataFrame, group: str, member: str, k: int = 5,
-                 pair_limit: int = 64) -> DataFrame:
-    """(member, rank, other, shared) for the k partners sharing most groups, ties to the lower id."""
-    e = links.select(F.col(group).alias("s"), F.col(member).alias("p")).distinct()
-    sizes = e.groupBy("s").agg(F.count(F.lit(1)).alias("n"))
-    sized = e.join(sizes, "s")
-    small = sized.where(F.col("n") <= pair_limit).select("s", "p")
-    large = sized.where(F.col("n") > pair_limit).select("s", "p")
 
-    # Pairs inside small groups: at most pair_limit - 1 per row.
-    pairs = (small.alias("a").join(small.alias("b"), "s")
-             .where(F.col("a.p") != F.col("b.p"))
-             .groupBy(F.col("a.p").alias("p"), F.col("b.p").alias("q"))
-             .agg(F.count(F.lit(1)).alias("small")))
+def _met_pairs(rows: DataFrame) -> DataFrame:
+    """(p, q, met): ordered pairs of different members with the number of ``rows`` groups holding both."""
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int")
+    sized = rows.join(rows.groupBy("s").agg(blocks.alias("blocks")), "s")
+    left = sized.select("s", "p", F.pmod(F.xxhash64("p"), F.col("blocks")).cast("int").alias("block"))
+    right = sized.select("s", F.col("p").alias("q"),
+                         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return (left.join(right, ["s", "block"]).where("p != q")
+            .groupBy("p", "q").agg(F.count(F.lit(1)).alias("met")))
 
-    # Signatures: the sorted large groups of each member; classes of equal signatures.
-    sigs = large.groupBy("p").agg(F.sort_array(F.collect_list("s")).alias("sig"))
-    classes = sigs.groupBy("sig").agg(F.min("p").alias("g"))
-    member_class = sigs.join(classes, "sig").select("p", "g", "sig")
 
-    # Candidates from small groups, scored exactly.
-    sig_p = member_class.select(F.col("p"), F.col("sig").alias("sig_p"))
-    sig_q = member_class.select(F.col("p").alias("q"), F.col("sig").alias("sig_q"),
-                                F.col("g").alias("g_q"))
-    scored_pairs = (pairs.join(sig_p, "p", "left").join(sig_q, "q", "left")
-                    .withColumn("shared", F.col("small") + F.coalesce(
-                        F.size(F.array_intersect("sig_p", "sig_q")), F.lit(0))))
-    from_small = scored_pairs.select("p", "q", "shared")
+def top_partners(links: DataFrame, group: str, member: str, k: int = 5) -> DataFrame:
+    """(member, rank, other, shared) for the k partners sharing most groups, ties to the lower id."""
+    rows = links.select(F.col(group).alias("s"), F.col(member).alias("p")).distinct()
+    sizes = rows.groupBy("s").agg(F.count(F.lit(1)).alias("n"))
+    rows = staged(rows.join(sizes, "s"), "group-members")
+    largest = rows.groupBy("p").agg(F.max(F.struct("n", "s")).alias("top")).select("p", F.col("top.s").alias("top"))
+    largest = staged(largest, "largest-groups")
+
+    others = rows.select("s", "p").join(largest.select("p", F.col("top").alias("s")), ["s", "p"], "left_anti")
+    pairs = _met_pairs(others)
+    for side, other in (("p", "q"), ("q", "p")):
+        # Is the other member in this one's largest group?
+        top = largest.select(F.col("p").alias(side), F.col("top").alias(f"top_{side}"))
+        inside = rows.select(F.col("s").alias(f"top_{side}"), F.col("p").alias(other), F.lit(1).alias(f"in_{side}"))
+        pairs = pairs.join(top, side).join(inside, [f"top_{side}", other], "left")
+    both = F.when(F.col("top_p") == F.col("top_q"), 1).otherwise(0)
+    counted = pairs.select("p", "q", (F.col("met") + F.coalesce("in_p", F.lit(0)) + F.coalesce("in_q", F.lit(0)) - both)
+                           .alias("shared"))
 
-    # Classes meeting each member's signature, with the shared count.
-    class_groups = member_class.select("g", F.explode("sig").alias("s")).distinct()
-    meets = (large.join(class_groups, "s").groupBy("p", "g")
-             .agg(F.count(F.lit(1)).alias("shared")))
-    known = (scored_pairs.where(F.col("g_q").isNotNull())
-             .groupBy("p", F.col("g_q").alias("g")).agg(F.count(F.lit(1)).alias("known")))
-    wanted = (meets.join(known, ["p", "g"], "left")
-              .withColumn("take", F.lit(k + 1) + F.coalesce(F.col("known"), F.lit(0))))
-    ranked_members = member_class.select(
-        "g", F.col("p").alias("q"),
-        F.row_number().over(Window.partitionBy("g").orderBy("p")).alias("pos"))
-    from_classes = (wanted.join(ranked_members, "g")
-                    .where(F.col("pos") <= F.col("take"))
-                    .where(F.col("q") != F.col("p"))
-                    .join(pairs.select("p", "q"), ["p", "q"], "left_anti")
-                    .select("p", "q", "shared"))
+    by_id = Window.partitionBy("s").orderBy("p")
+    lowest = (rows.select("s", "p", F.row_number().over(by_id).alias("at")).where(F.col("at") <= 2 * k)
+              .select("s", F.col("p").alias("q")))
+    single = rows.select("s", "p").join(lowest, "s").where("p != q").select("p", "q", F.lit(1).cast("long").alias("shared"))
+    first = Window.partitionBy("p").orderBy("q")
+    single = (single.distinct().withColumn("at", F.row_number().over(first)).where(F.col("at") <= 2 * k).drop("at"))
 
-    candidates = from_small.unionByName(from_classes)
-    w = Window.partitionBy("p").orderBy(F.col("shared").desc(), F.col("q").asc())
-    return (candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    best = counted.union(single).groupBy("p", "q").agg(F.max("shared").alias("shared"))
+    order = Window.partitionBy("p").orderBy(F.col("shared").desc(), F.col("q").asc())
+    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(F.col("p").alias(member), F.col("rank").cast("int").alias("rank"),
                     F.col("q").alias(f"other_{member}"), F.col("shared").alias("shared_sessions")))

@@ -1,12 +1,12 @@
 """Graph, segmentation and learning queries over the event table.
 
 - co-view recommendations: each product's top partners by shared sessions,
-  exact, with large sessions handled through signature classes instead of pairs;
+  exact, without expanding a large session into all of its pairs;
 - product groups: connected components of the co-view graph, found on the
   session--product graph without expanding sessions into product pairs;
 - price bands: exact three-band split of each brand's prices;
-- purchase propensity: a logistic regression over a session's first minutes,
-  trained on earlier sessions and scored on later ones;
+- purchase propensity: a logistic regression over the first minutes of sessions
+  that are still undecided, trained on earlier sessions and scored on later ones;
 - daily view forecast: next-day views per brand from an exponentially
   weighted level and a shrunk weekday factor, computed in closed form by
   aggregation (no per-brand loop and no dense brand x day grid).
@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.calendar import utc_date
 from shopflow.functions.prices import signed_zero_free, usable_price
-from shopflow.operators.bands import bands_of_group, distributed_three_bands
+from shopflow.operators.bands import distributed_three_bands
 from shopflow.operators.components import connected_components
 from shopflow.operators.coview import top_partners
 from shopflow.operators.filters import event_type_filter, with_session, with_usable_price
 from shopflow.operators.joins import null_safe_join
+from shopflow.sources.staging import staged
 from shopflow.sources.tables import read_events
 
 
@@ -37,49 +38,33 @@ def co_viewed_product_groups(events: DataFrame) -> DataFrame:
     return connected_components(edges, "user_session", "product_id")
 
 
-def co_view_recommendations(events: DataFrame, k: int = 5, pair_limit: int = 64) -> DataFrame:
+def co_view_recommendations(events: DataFrame, k: int = 5) -> DataFrame:
     """For each viewed product, the k other products viewed in the most common sessions."""
     links = with_session(event_type_filter(events, "view")).select("user_session", "product_id")
-    return top_partners(links, "user_session", "product_id", k, pair_limit)
+    return top_partners(links, "user_session", "product_id", k)
 
 
-BANDS_SCHEMA = ("brand string, band int, low_price double, high_price double, "
-                "row_count bigint, mean_price double")
-
-
-GROUPED_BAND_LIMIT = 100_000
-
-
-def brand_price_bands(events: DataFrame, grouped_limit: int = GROUPED_BAND_LIMIT) -> DataFrame:
+def brand_price_bands(events: DataFrame) -> DataFrame:
     """Budget, mid and premium bands per brand minimising within-band squared deviation.
 
-    Rows are first reduced to distinct (brand, price) with counts.  A brand with
-    at most ``grouped_limit`` distinct prices is solved in one grouped-map call
-    (its group is bounded by that limit); a brand with more is solved by the
-    distributed divide and conquer, which never puts the brand in one task.
-    Brands with fewer than three distinct prices get no bands.
+    Rows are first reduced to distinct (brand, price) with counts; the split is then
+    found by divide and conquer over all brands at once, which never puts a brand in
+    one task.  Brands with fewer than three distinct prices get no bands.
     """
-    distinct_prices = (with_usable_price(events).withColumn("price", signed_zero_free("price"))
-                       .groupBy("brand", "price").agg(F.count(F.lit(1)).alias("n")))
-    sizes = (distinct_prices.groupBy("brand").agg(F.count(F.lit(1)).alias("d"))
-             .where(F.col("d") >= 3).select(F.col("brand").alias("__b"), "d"))
-    with_size = distinct_prices.join(sizes, distinct_prices["brand"].eqNullSafe(sizes["__b"]))
-    small = with_size.where(F.col("d") <= grouped_limit).select("brand", "price", "n")
-    bands = small.groupBy("brand").applyInPandas(bands_of_group, BANDS_SCHEMA)
-    large = with_size.where(F.col("d") > grouped_limit).select("brand", "price", "n")
-    if large.isEmpty():
-        return bands
-    splits, prefix = distributed_three_bands(large)
+    prices = (with_usable_price(events).withColumn("price", signed_zero_free("price"))
+              .groupBy("brand", "price").agg(F.count(F.lit(1)).alias("n")))
+    enough = prices.groupBy("brand").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") >= 3).select("brand")
+    prices = staged(null_safe_join(prices, enough, ["brand"]), "brand-prices")
+    splits, prefix = distributed_three_bands(prices)
     ranked = null_safe_join(prefix.select("brand", "price", "idx"), splits, ["brand"])
-    ranked = null_safe_join(ranked, large, ["brand", "price"])
+    ranked = null_safe_join(ranked, prices, ["brand", "price"])
     band = F.when(F.col("idx") <= F.col("i"), 1).when(F.col("idx") <= F.col("j"), 2).otherwise(3)
-    solved = (ranked.groupBy("brand", band.alias("band"))
-              .agg(F.min("price").alias("low_price"), F.max("price").alias("high_price"),
-                   F.sum("n").alias("row_count"),
-                   (F.sum(F.col("n") * F.col("price")) / F.sum("n")).alias("mean_price"))
-              .select("brand", F.col("band").cast("int"), "low_price", "high_price",
-                      F.col("row_count").cast("long"), "mean_price"))
-    return bands.unionByName(solved)
+    return (ranked.groupBy("brand", band.alias("band"))
+            .agg(F.min("price").alias("low_price"), F.max("price").alias("high_price"),
+                 F.sum("n").alias("row_count"),
+                 (F.sum(F.col("n") * F.col("price")) / F.sum("n")).alias("mean_price"))
+            .select("brand", F.col("band").cast("int"), "low_price", "high_price",
+                    F.col("row_count").cast("long"), "mean_price"))
 
 
 # --- purchase propensity -----------------------------------------------------------------
@@ -90,44 +75,46 @@ FEATURES = ["early_events", "early_views", "early_carts", "early_removals",
 
 
 def session_features(events: DataFrame, early_seconds: int = EARLY_SECONDS) -> DataFrame:
-    """Per session: features of its non-purchase events in the first minutes, and its label.
+    """Features of the first minutes of each session that has bought nothing by then, and its label.
 
     The session start is a grouped minimum joined back on the session key, so
-    no window has to hold a whole session.  Label: the session has a purchase.
+    no window has to hold a whole session.  Label: the session has a purchase
+    later on.  Sessions that buy within the first minutes are decided and left out,
+    so no feature can tell of a purchase.
     """
     sessions = with_session(events)
-    spans = sessions.groupBy("user_session").agg(
-        F.min("event_time").alias("session_start"),
-        F.coalesce(F.max((F.col("event_type") == "purchase").cast("int")), F.lit(0))
-        .alias("purchased"))
-    early = (sessions.join(spans.select("user_session", "session_start"), "user_session")
-             .where((F.unix_micros("event_time") - F.unix_micros("session_start"))
-                    <= early_seconds * 1_000_000)
-             .where(F.col("event_type") != "purchase"))
+    bought_at = F.min(F.when(F.col("event_type") == "purchase", F.col("event_time")))
+    after_start = (F.unix_micros("event_time") - F.unix_micros("session_start")) / 1e6
+    spans = (sessions.groupBy("user_session")
+             .agg(F.min("event_time").alias("session_start"), bought_at.alias("bought_at"))
+             .where(F.col("bought_at").isNull()
+                    | ((F.unix_micros("bought_at") - F.unix_micros("session_start")) / 1e6 > early_seconds))
+             .select("user_session", "session_start", F.col("bought_at").isNotNull().cast("int").alias("purchased")))
+    early = sessions.join(spans, "user_session").where(after_start <= early_seconds)
     typ = F.col("event_type")
-    feats = early.groupBy("user_session").agg(
+    feats = early.groupBy("user_session", "session_start", "purchased").agg(
         F.count(F.lit(1)).alias("early_events"),
         F.count_if(typ == "view").alias("early_views"),
         F.count_if(typ == "cart").alias("early_carts"),
         F.count_if(typ == "remove_from_cart").alias("early_removals"),
         F.count_distinct("product_id").alias("early_products"),
-        ((F.unix_micros(F.max("event_time")) - F.unix_micros(F.min("event_time"))) / 1e6)
-        .alias("early_span_seconds"),
+        F.max(after_start).alias("early_span_seconds"),
         F.avg(F.when(usable_price("price"), F.col("price"))).alias("early_mean_price"))
-    out = spans.join(feats, "user_session", "left").withColumn(
+    out = feats.withColumn(
         "start_hour", F.pmod(F.floor(F.unix_micros("session_start") / 3_600_000_000), F.lit(24)))
     return out.select("user_session", "session_start", "purchased",
                       *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
 
 
 def session_purchase_propensity(events: DataFrame, test_share: float = 0.2) -> DataFrame:
-    """Purchase scores for every session from a model trained on earlier sessions.
+    """Purchase scores for undecided sessions from a model trained on earlier sessions.
 
     Sessions starting before the (1 - test_share) quantile of start times train
-    a logistic regression; every session is scored and tagged 'train' or 'test',
-    so the held-out rows measure the model.
+    a logistic regression; every session of ``session_features`` is scored and
+    tagged 'train' or 'test', so the held-out rows measure the model.  The features
+    are written once, for the cutoff, the fit and the scores.
     """
-    feats = session_features(events)
+    feats = staged(session_features(events), "session-features")
     cutoff = feats.select(F.percentile_approx(F.unix_micros("session_start"),
                                               1 - test_share, 10_000)).scalar()
     tagged = feats.withColumn("split", F.when(F.unix_micros("session_start") < cutoff, "train")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from shopflow.functions.calendar import utc_date
-from shopflow.operators.bands import three_band_split
+from shopflow.operators import coview
+from shopflow.operators.components import connected_components
 from shopflow.plans import models
 from shopflow.sources.tables import read_events
 
@@ -51,7 +54,6 @@ def test_components_on_a_long_chain(spark):
     # A path of 40 products linked by overlapping two-product sessions, plus an isolated product.
     rows = [(f"s{i}", i) for i in range(40)] + [(f"s{i}", i + 1) for i in range(39)] + [("z", 99)]
     edges = spark.createDataFrame(rows, "user_session string, product_id bigint")
-    from shopflow.operators.components import connected_components
     got = {r.product_id: (r.component_id, r.component_size)
            for r in connected_components(edges, "user_session", "product_id").collect()}
     assert got == {**{i: (0, 40) for i in range(40)}, 99: (99, 1)}
@@ -82,17 +84,6 @@ def _cost(values, weights, split):
     return total
 
 
-@pytest.mark.parametrize("seed", range(30))
-def test_band_split_is_optimal(seed):
-    rng = np.random.default_rng(seed)
-    d = int(rng.integers(3, 40))
-    values = np.sort(rng.choice(np.round(rng.lognormal(3, 1, 500), 2), d, replace=False))
-    weights = rng.integers(1, 20, d).astype(float)
-    best, _ = _brute_force_bands(values, weights)
-    got = _cost(values, weights, three_band_split(values, weights))
-    assert got <= best * (1 + 1e-9) + 1e-9
-
-
 def test_bands_cover_each_brand(spark, sf001):
     events = read_events(spark, sf001)
     null_brand = "<null brand>"
@@ -153,32 +144,36 @@ def _brute_force_partners(rows, k=5):
 
 
 @pytest.mark.parametrize("seed", range(4))
-@pytest.mark.parametrize("pair_limit", [2, 4, 64])
-def test_top_partners_match_brute_force(spark, seed, pair_limit):
-    from shopflow.operators.coview import top_partners
+@pytest.mark.parametrize("block", [3, 256])
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_top_partners_match_brute_force(spark, monkeypatch, seed, block, ansi):
+    monkeypatch.setattr(coview, "BLOCK_MEMBERS", block)
     rng = np.random.default_rng(seed)
     rows = []
     for s in range(40):
         size = int(rng.choice([1, 2, 3, 5, 12, 30]))
         rows += [(f"s{s}", int(rng.integers(1, 40))) for _ in range(size)]
     links = spark.createDataFrame(rows, "user_session string, product_id bigint")
-    got = {tuple(r) for r in top_partners(links, "user_session", "product_id", 5, pair_limit).collect()}
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = {tuple(r) for r in coview.top_partners(links, "user_session", "product_id", 5).collect()}
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
     assert got == _brute_force_partners(rows)
 
 
-def test_distributed_band_split_is_optimal(spark):
-    # Generated brands forced through the distributed solver (grouped_limit=0).
-    rng = np.random.default_rng(11)
+def test_band_split_is_optimal(spark):
     rows, expected = [], {}
-    for b in range(8):
-        d = int(rng.integers(3, 25))
-        values = np.sort(rng.choice(np.round(rng.lognormal(3, 1, 400), 2), d, replace=False))
-        weights = rng.integers(1, 6, d)
+    for b in range(38):
+        rng = np.random.default_rng(b)
+        d = int(rng.integers(3, 40))
+        values = np.sort(rng.choice(np.round(rng.lognormal(3, 1, 500), 2), d, replace=False))
+        weights = rng.integers(1, 20, d)
         expected[f"b{b}"] = (values, weights.astype(float))
         for v, w in zip(values, weights):
             rows += [("view", 1, f"b{b}", float(v))] * int(w)
     events = spark.createDataFrame(rows, "event_type string, product_id bigint, brand string, price double")
-    got = models.brand_price_bands(events, grouped_limit=0).toPandas()
+    got = models.brand_price_bands(events).toPandas()
     for brand, (values, weights) in expected.items():
         g = got[got.brand == brand].sort_values("band")
         assert list(g.band) == [1, 2, 3]
@@ -188,10 +183,45 @@ def test_distributed_band_split_is_optimal(spark):
         assert _cost(values, weights, (i, j)) <= best * (1 + 1e-9) + 1e-9
 
 
-def test_distributed_and_grouped_bands_agree(spark, sf001):
-    events = read_events(spark, sf001)
-    key = ["brand", "band"]
-    a = models.brand_price_bands(events).toPandas().fillna({"brand": "<null>"}).sort_values(key)
-    b = models.brand_price_bands(events, grouped_limit=0).toPandas().fillna({"brand": "<null>"}).sort_values(key)
-    assert a[key + ["row_count"]].values.tolist() == b[key + ["row_count"]].values.tolist()
-    assert np.allclose(a.mean_price.values, b.mean_price.values)
+def test_one_very_large_session_is_not_paired(spark, monkeypatch):
+    # 16,000 products in one session, every eighth of them in a second one with its neighbour.
+    met = []
+    inner = coview._met_pairs
+    monkeypatch.setattr(coview, "_met_pairs", lambda rows: met.append(inner(rows)) or met[0])
+    rows = [("big", p) for p in range(16_000)] + [(f"s{p}", q) for p in range(0, 16_000, 8) for q in (p, p + 1)]
+    links = spark.createDataFrame(rows, "user_session string, product_id bigint")
+    got = {(r.product_id, r.rank): (r.other_product_id, r.shared_sessions)
+           for r in coview.top_partners(links, "user_session", "product_id").collect()}
+    assert met[0].count() == 4_000
+    assert len(got) == 80_000
+    assert got[8, 1] == (9, 2) and [got[8, r] for r in range(2, 6)] == [(p, 1) for p in range(4)]
+    assert [got[4, r] for r in range(1, 6)] == [(p, 1) for p in (0, 1, 2, 3, 5)]
+
+
+def test_components_of_an_unordered_long_chain_take_few_rounds(spark, monkeypatch):
+    order = [*range(2, 401), 1]
+    rows = [(f"s{i}", p) for i, pair in enumerate(zip(order, order[1:])) for p in pair]
+    edges = spark.createDataFrame(rows, "user_session string, product_id bigint")
+    written = []
+    checkpoint = type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda frame, *a: written.append(1) or checkpoint(frame, *a))
+    got = {tuple(r) for r in connected_components(edges, "user_session", "product_id").collect()}
+    assert got == {(p, 1, 400) for p in order}
+    assert (len(written) - 2) / 2 < 20  # two of them a round
+
+
+def test_features_do_not_know_of_purchases(spark):
+    start = 1_790_000_000
+    early = [("a", "view", 0), ("a", "cart", 100), ("b", "view", 0), ("c", "view", 0), ("c", "purchase", 200)]
+    late = [("a", "purchase", 400), ("a", "view", 500), ("a", "remove_from_cart", 4000), ("b", "view", 900)]
+
+    def features(rows):
+        events = spark.createDataFrame(
+            [(datetime.fromtimestamp(start + t, UTC), kind, 1, 5.0, s) for s, kind, t in rows],
+            "event_time timestamp, event_type string, product_id bigint, price double, user_session string")
+        return {r.user_session: r.asDict() for r in models.session_features(events).collect()}
+
+    before, after = features(early), features(early + late)
+    assert set(before) == set(after) == {"a", "b"}
+    assert (before["a"].pop("purchased"), after["a"].pop("purchased")) == (0, 1)
+    assert before == after
