@@ -24,12 +24,6 @@ def utc_hour_start(ts: str | Column) -> Column:
     return F.timestamp_micros(F.floor(micros / MICROS_PER_HOUR) * MICROS_PER_HOUR)
 
 
-def utc_day_end(date: str | Column) -> Column:
-    """The first instant after a UTC date (midnight of the next day)."""
-    days = F.unix_date(_col(date)).cast("long") + 1
-    return F.timestamp_micros(days * MICROS_PER_DAY)
-
-
 LOG_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}) UTC\z"
 
 

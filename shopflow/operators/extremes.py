@@ -14,19 +14,21 @@ def group_extremes(df: DataFrame, keys: Sequence[str], value: str, owner: str) -
     Ties go to the lowest owner id for both kinds.  The first aggregate
     reduces the rows to one per (group, owner) in a hash aggregate with map-side
     combining, so the struct comparison that settles ties runs only over the
-    small reduced relation.  ``value`` must hold no null or NaN.
+    small reduced relation.  The highest value is found as the least negative one,
+    because an owner id may be the least number of its type, which has no negative.
+    ``value`` must hold no null or NaN.
     """
     keys = list(keys)
     per_owner = (df.groupBy(*keys, owner)
                  .agg(F.min(value).alias("__lo"), F.max(value).alias("__hi")))
     per_group = per_owner.groupBy(*keys).agg(
         F.min(F.struct(F.col("__lo"), F.col(owner))).alias("__min"),
-        F.max(F.struct(F.col("__hi"), (-F.col(owner)).alias("__neg"))).alias("__max"),
+        F.min(F.struct((-F.col("__hi")).alias("__neg"), F.col(owner))).alias("__max"),
     )
     owner_type = dict(df.dtypes)[owner]
     return per_group.select(*keys, F.inline(F.array(
         F.struct(F.lit("min").alias("kind"), F.col("__min.__lo").alias(value),
                  F.col(f"__min.{owner}").cast(owner_type).alias(owner)),
-        F.struct(F.lit("max").alias("kind"), F.col("__max.__hi").alias(value),
-                 (-F.col("__max.__neg")).cast(owner_type).alias(owner)),
+        F.struct(F.lit("max").alias("kind"), (-F.col("__max.__neg")).alias(value),
+                 F.col(f"__max.{owner}").cast(owner_type).alias(owner)),
     )))

@@ -7,8 +7,8 @@ error, so a job never overwrites an earlier result.
 
 A job reads its lines once: the five narrow columns the reports need are
 classified in one pass and persisted, then the status counts and the report
-are computed from them.  The (small) report result is kept as well, so the
-caller gets its rows without another pass.
+are computed from them.  The (small) report result is written to the shared
+working folder as well, so the caller gets its rows without another pass.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from shopflow.schemas import (
 from shopflow.session import fresh_subdir
 from shopflow.sources import log_lines
 from shopflow.sources.report_text import REPORT_KINDS, numbered_report_lines, write_report_text
+from shopflow.sources.staging import path_exists, staged
 from shopflow.sources.tables import read_events, read_log_lines, read_raw_log_folder
 
 # Result columns of each report as the jobs return them.
@@ -78,6 +79,13 @@ def compute_report(classified: DataFrame, kind: str, brand: str = ALL_BRANDS) ->
     return _COMPUTE[kind](events, brand).select(*JOB_COLUMNS[kind])
 
 
+def _require_new(spark: SparkSession, *paths: str) -> None:
+    """Refuse to start when any output folder exists, before anything is written."""
+    for path in paths:
+        if path_exists(spark, path):
+            raise FileExistsError(f"output folder exists: {path}")
+
+
 def write_status_counts(classified: DataFrame, path: str) -> None:
     """Write the one-row status counts as JSON; fails if ``path`` exists."""
     status_counts(classified).coalesce(1).write.mode("errorifexists").json(path)
@@ -90,12 +98,14 @@ def run_report_job(lines: DataFrame, kind: str, out_dir: str, brand: str = ALL_B
     The status counts go to ``counts_dir`` (default: ``out_dir`` plus
     ``.invalid_records``).
     """
+    counts_dir = counts_dir or f"{out_dir}.invalid_records"
+    _require_new(lines.sparkSession, out_dir, counts_dir)
     # The narrow classified projection feeds both the counts and the report,
     # so the raw lines are read once; lost blocks are recomputed from the lines.
     classified = classified_events(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_status_counts(classified, counts_dir or f"{out_dir}.invalid_records")
-        report = compute_report(classified, kind, brand).persist(StorageLevel.MEMORY_AND_DISK)
+        write_status_counts(classified, counts_dir)
+        report = staged(compute_report(classified, kind, brand), f"{kind}-report-rows")
         write_report_text(report, kind, out_dir)
     finally:
         classified.unpersist()
@@ -117,6 +127,7 @@ def run_all_reports(lines: DataFrame, out_root: str, brand: str = ALL_BRANDS) ->
     Returns (report, lines_written).
     """
     spark = lines.sparkSession
+    _require_new(spark, f"{out_root}/invalid_records", *[f"{out_root}/{kind}" for kind in REPORT_KINDS])
     classified = classified_events(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_status_counts(classified, f"{out_root}/invalid_records")

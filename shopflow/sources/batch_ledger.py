@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.sources.staging import is_missing
+
 LEDGER_SCHEMA = "batch string, detail string, recorded_at timestamp"
 
 
@@ -25,7 +27,9 @@ class BatchLedger:
     def entries(self) -> DataFrame:
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).json(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def applied(self) -> list[str]:

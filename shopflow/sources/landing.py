@@ -19,7 +19,6 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from shopflow.schemas import LANDED_SCHEMA
 from shopflow.sources import log_lines
 from shopflow.sources.batch_ledger import BatchLedger
+from shopflow.sources.staging import is_missing
 
 LANDED_COLUMNS = [f.split()[0] for f in LANDED_SCHEMA.split(",")]
 QUARANTINE_SCHEMA = "source_file string, line_no bigint, line string, reason string, load_id string"
@@ -40,19 +40,15 @@ def write_load(lines: DataFrame, root: str, load_id: str) -> None:
     """Land one load of lines under ``load_id`` and commit it."""
     root = root.rstrip("/")
     spark = lines.sparkSession
-    batch = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        landed = log_lines.landed_events(batch).withColumn("load_id", F.lit(load_id))
-        (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date", "load_id").parquet(f"{root}/events"))
-        quarantined = log_lines.quarantine_lines(batch).withColumn("load_id", F.lit(load_id))
-        (quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id").parquet(f"{root}/quarantine"))
-        files = batch.select("source_file").distinct().withColumn("load_id", F.lit(load_id))
-        (files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id").parquet(f"{root}/files"))
-    finally:
-        batch.unpersist()
+    # Rows of one date come together before the write, so a date gets few files; a date
+    # with very many rows is split again.
+    landed = log_lines.landed_events(lines).withColumn("load_id", F.lit(load_id)).hint("rebalance", F.col("event_date"))
+    quarantined = log_lines.quarantine_lines(lines).withColumn("load_id", F.lit(load_id))
+    files = lines.select("source_file").distinct().withColumn("load_id", F.lit(load_id))
+    for table, rows, partitions in (("events", landed, ["event_date", "load_id"]),
+                                    ("quarantine", quarantined, ["load_id"]), ("files", files, ["load_id"])):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions).parquet(f"{root}/{table}"))
     _ledger(spark, root).record(load_id)
 
 
@@ -60,7 +56,9 @@ def _committed(spark: SparkSession, root: str, relative: str, schema: str) -> Da
     loads = _ledger(spark, root).entries().select(F.col("batch").alias("load_id")).distinct()
     try:
         table = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{relative}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
     return table.join(loads, "load_id", "left_semi")
 

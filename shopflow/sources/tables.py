@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.schemas import LOG_FIELDS
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -72,9 +70,3 @@ def read_raw_log_files(spark: SparkSession, path: str) -> DataFrame:
              .text(path, wholetext=True)
              .select(F.col("_metadata.file_path").alias("source_file"), "value"))
     return numbered_file_lines(files)
-
-
-def nine_field_line(df: DataFrame) -> DataFrame:
-    """Render typed or text events back into the comma-joined log format."""
-    return df.select(F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit(""))
-                                        for c in LOG_FIELDS]).alias("line"))

@@ -12,7 +12,8 @@ import os
 import pytest
 
 from shopflow.plans import jobs
-from shopflow.sources import log_lines
+from shopflow.sources import landing, log_lines
+from shopflow.sources.tables import read_log_lines, read_raw_log_folder
 
 DIRTY = [
     ("t,view,1,c,cc,acme,1.0,u,s", 9, "ok"),
@@ -200,3 +201,28 @@ def test_command_line_usage_error():
     from shopflow.__main__ import main
     assert main(["nonsense"]) == 2
     assert main(["views", "in", "out"]) == 2
+
+
+def test_refused_job_writes_nothing(spark, log_folder, tmp_path):
+    out = tmp_path / "reports"
+    (out / "median").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        jobs.run_all_reports(read_raw_log_folder(spark, log_folder), str(out))
+    assert [p.name for p in out.iterdir()] == ["median"]
+
+
+def test_extremes_of_the_least_and_greatest_product_ids(spark, tmp_path):
+    line = "2026-10-01 00:00:00 UTC,view,{},1,a.b,acme,{},5,s"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "log.csv").write_text("\n".join(
+        line.format(*x) for x in [(-2147483648, 2.0), (2147483647, 2.0), (2147483647, 7.5), (-2147483648, 7.5)]))
+    rows = jobs.run_report_job_on_folder(spark, str(tmp_path / "in"), "extremes", str(tmp_path / "out")).collect()
+    assert sorted(map(tuple, rows)) == [("acme", "max", 7.5, -2147483648), ("acme", "min", 2.0, -2147483648)]
+
+
+def test_landing_writes_few_files_for_a_date(spark, sf001, tmp_path):
+    lines = read_log_lines(spark, sf001).repartition(16)
+    landing.land_new_files(lines, str(tmp_path / "landed"))
+    dates = list((tmp_path / "landed" / "events").glob("event_date=*"))
+    assert len(dates) > 20
+    assert all(len(list(d.glob("load_id=*/*.parquet"))) <= 2 for d in dates)
