@@ -10,7 +10,7 @@ millions of times is reduced inside each task before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.calendar import utc_date
@@ -26,30 +26,18 @@ def first_deliveries(events: DataFrame, identity: Sequence[str] = EVENT_IDENTITY
 def delivery_counts_per_day(events: DataFrame, identity: Sequence[str] = EVENT_IDENTITY) -> DataFrame:
     """Per UTC arrival day: rows, repeats of an earlier delivery, and repeats at an equal time.
 
-    Copies are ordered by received_at; the first is the original.  Three
-    aggregations give the counts without joining rows back on the identity:
+    Copies are ordered by received_at; the first is the original.  One pass groups
+    the rows by event and arrival time, and each group knows its event's earliest
+    arrival.  Then, per day,
 
-    - repeats  = rows - originals, each event's original falling on the day of
-      its earliest received_at;
-    - exact repeats = rows - distinct (event, received_at) pairs, since among the
-      copies sharing one arrival time all but the first repeat an earlier copy.
-
-    Each aggregation combines map-side, and the three results have one row per
-    day.
+    - repeats = rows - events that first arrived then;
+    - exact repeats = rows - groups, since among the copies sharing one arrival
+      time all but the first repeat an earlier copy.
     """
     identity = list(identity)
-    day = utc_date("received_at")
-    rows = events.groupBy(day.alias("received_date")).agg(F.count(F.lit(1)).alias("row_count"))
-    arrivals = (events.select(*identity, "received_at").distinct()
-                .groupBy(day.alias("received_date"))
-                .agg(F.count(F.lit(1)).alias("__arrivals")))
-    originals = (events.groupBy(*identity).agg(F.min("received_at").alias("received_at"))
-                 .groupBy(day.alias("received_date"))
-                 .agg(F.count(F.lit(1)).alias("__originals")))
-    counts = (rows.join(arrivals, "received_date", "left")
-              .join(originals, "received_date", "left"))
-    zero = F.lit(0).cast("long")
-    return counts.select(
-        "received_date", "row_count",
-        (F.col("row_count") - F.coalesce("__originals", zero)).alias("repeat_count"),
-        (F.col("row_count") - F.coalesce("__arrivals", zero)).alias("exact_repeat_count"))
+    arrivals = events.groupBy(*identity, "received_at").agg(F.count(F.lit(1)).alias("n"))
+    is_first = F.col("received_at") == F.min("received_at").over(Window.partitionBy(*identity))
+    return (arrivals.select("received_at", "n", is_first.alias("is_first"))
+            .groupBy(utc_date("received_at").alias("received_date"))
+            .agg(F.sum("n").alias("row_count"), (F.sum("n") - F.count_if("is_first")).alias("repeat_count"),
+                 (F.sum("n") - F.count(F.lit(1))).alias("exact_repeat_count")))

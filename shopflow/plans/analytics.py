@@ -18,6 +18,7 @@ from shopflow.functions.prices import signed_zero_free, usable_price
 from shopflow.operators.filters import event_type_filter, with_session, with_usable_price
 from shopflow.operators.joins import null_safe_join
 from shopflow.operators.quantiles import exact_median, exact_quantiles
+from shopflow.sources.staging import staged
 from shopflow.sources.tables import read_catalog, read_events
 
 
@@ -180,9 +181,9 @@ def user_purchase_totals(events: DataFrame) -> DataFrame:
 def price_outliers_per_brand(events: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Rows whose price is more than ``threshold`` sample deviations from the brand mean.
 
-    The per-brand statistics are one row per brand; the join back to the
-    rows is planned by adaptive execution from its measured size, and a
-    skewed brand partition is split by the skew-join handling.
+    The per-brand statistics, one row per brand, are written first.  Spark then
+    knows their size before it reads the rows again, and broadcasts them unless
+    they are too large; otherwise it joins by shuffle and splits a skewed brand.
     """
     priced = with_usable_price(events)
     stats = (priced.groupBy("brand")
@@ -190,6 +191,7 @@ def price_outliers_per_brand(events: DataFrame, threshold: float = 3.0) -> DataF
                   F.count(F.lit(1)).alias("__n"))
              .where((F.col("__n") >= 2) & (F.col("__sd") > 0))
              .withColumnRenamed("brand", "__brand"))
+    stats = staged(stats, "brand-price-spread")
     joined = priced.join(stats, priced["brand"].eqNullSafe(stats["__brand"]))
     z = (F.col("price") - F.col("__mean")) / F.col("__sd")
     return (joined.where(F.abs(F.col("price") - F.col("__mean")) > threshold * F.col("__sd"))

@@ -27,6 +27,8 @@ from shopflow.sources.tables import read_events
 
 PERCENTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
+# 2**14 registers hold the relative error of a sketch below one percent.
+SKETCH_LG_K = 14
 HEAVY_HITTER_SHARE = 0.01
 
 
@@ -54,10 +56,14 @@ def distinct_users_per_brand_approx(events: DataFrame) -> DataFrame:
 
 
 def distinct_viewers_per_product_approx(events: DataFrame) -> DataFrame:
-    """Exact view rows and approximate distinct viewers per viewed product."""
+    """Exact view rows and approximate distinct viewers per viewed product.
+
+    There are many products with few viewers; these sketches take little room for
+    small sets and are exact there.
+    """
     return event_type_filter(events, "view").groupBy("product_id").agg(
         F.count(F.lit(1)).alias("view_count"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("approx_viewers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_LG_K)).alias("approx_viewers"))
 
 
 def heavy_hitter_products_approx(events: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:

@@ -11,8 +11,8 @@ a no-op and a stopped run resumes with the first unrecorded batch.
 - brand statistics: the stored state is mergeable (count, mean, sum of
   squared deviations, min, max), combined with the parallel-variance formula,
   so the result equals a single pass over all rows whatever the batch cuts;
-- daily brand statistics: the batch's rows are appended to a staging table
-  partitioned by event date, and only the event dates the batch touches are
+- daily brand statistics: the rows of all new batches are appended to a staging
+  table partitioned by event date, and only the event dates they touch are
   recomputed (exact medians included) and replaced by dynamic partition
   overwrite.
 """
@@ -29,6 +29,7 @@ from shopflow.operators.filters import event_type_filter, with_usable_price
 from shopflow.plans.analytics import daily_brand_price_stats
 from shopflow.session import fresh_subdir
 from shopflow.sources.batch_ledger import BatchLedger
+from shopflow.sources.staging import is_missing
 from shopflow.sources.tables import read_events
 
 
@@ -38,28 +39,30 @@ def arrival_batches(events: DataFrame) -> list[str]:
     return sorted(str(r.d) for r in days)
 
 
-def batch_rows(events: DataFrame, day: str) -> DataFrame:
-    return events.where(utc_date("received_at") == F.lit(day).cast("date"))
-
-
 class _VersionedStore:
-    """Versions of a small keyed table, one folder per applied batch."""
+    """Versions of a small keyed table, one folder per applied batch.
+
+    The ledger numbers the versions in the order in which they were written, which
+    differs from the order of the batches when one is delivered late.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
         self.ledger = BatchLedger(spark, f"{self.root}/_applied")
-        self.applied = self.ledger.applied()
+        # A short list: one entry per batch.
+        self.applied = {r.batch: int(r.detail or 0) for r in self.ledger.entries().collect()}
 
     def current(self) -> DataFrame:
         if not self.applied:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(
-            f"{self.root}/versions/{self.applied[-1]}")
+            f"{self.root}/versions/{max(self.applied, key=lambda b: (self.applied[b], b))}")
 
     def commit(self, batch: str, table: DataFrame) -> None:
         table.write.mode("overwrite").parquet(f"{self.root}/versions/{batch}")
-        self.ledger.record(batch)
-        self.applied.append(batch)
+        number = max(self.applied.values(), default=0) + 1
+        self.ledger.record(batch, str(number))
+        self.applied[batch] = number
 
 
 def _per_batch(events: DataFrame, keys: list[str], aggs: list) -> DataFrame:
@@ -165,42 +168,39 @@ DAILY_STATS_COLUMNS = ["event_date", "brand", "price_count", "min_price", "max_p
 
 
 def upsert_daily_brand_stats(events: DataFrame, store_root: str) -> DataFrame:
-    """Keep a per-(event date, brand) price table current, recomputing touched dates only."""
+    """Keep a per-(event date, brand) price table current, recomputing touched dates only.
+
+    The rows of all unapplied arrival batches are staged in one pass over the events,
+    then the event dates that they touch are recomputed and replaced.
+    """
     spark = events.sparkSession
     root = store_root.rstrip("/")
     ledger = BatchLedger(spark, f"{root}/_applied")
-    done = set(ledger.applied())
+    done = ledger.applied()
     staging, table = f"{root}/rows", f"{root}/daily_brand_price_stats"
-    # Which event dates each arrival batch touches: one short row per (batch, date).
-    touches: dict[str, list] = {}
-    for r in (events.select(utc_date("received_at").cast("string").alias("b"),
-                            utc_date("event_time").alias("d")).distinct().collect()):
-        touches.setdefault(r.b, []).append(r.d)
-    for day in sorted(touches):
-        if day in done:
-            continue
-        rows = (batch_rows(events, day)
-                .withColumn("event_date", utc_date("event_time"))
-                .withColumn("batch", F.lit(day)))
-        # Partitions (event_date, batch) are replaced on a retry, never duplicated.
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date", "batch").parquet(staging))
-        done.add(day)
-        # Read the touched date partitions by path, so the listing stays proportional
-        # to the batch, not to the whole staging history.
-        paths = [f"{staging}/event_date={d}" for d in touches[day] if d is not None]
-        if None in touches[day]:
-            paths.append(f"{staging}/event_date=__HIVE_DEFAULT_PARTITION__")
-        landed = (spark.read.schema(STAGING_SCHEMA).option("basePath", staging)
-                  .parquet(*paths))
-        scope = landed.where(F.col("batch").isin(sorted(done)))
-        stats = daily_brand_price_stats(scope.drop("event_date"))
+    new_rows = (events.withColumn("event_date", utc_date("event_time"))
+                .withColumn("batch", utc_date("received_at").cast("string")).where(~F.col("batch").isin(done)))
+    # Partitions (event_date, batch) are replaced on a retry, never duplicated.
+    (new_rows.hint("rebalance", F.col("event_date"), F.col("batch"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date", "batch").parquet(staging))
+    staged_rows = spark.read.schema(STAGING_SCHEMA).parquet(staging)
+    # One short row per (event date, batch), read from the partition names.
+    touches = staged_rows.where(~F.col("batch").isin(done)).select("event_date", "batch").distinct().collect()
+    if touches:
+        touched = F.col("event_date").isin([r.event_date for r in touches if r.event_date is not None])
+        if any(r.event_date is None for r in touches):
+            touched = touched | F.col("event_date").isNull()
+        stats = daily_brand_price_stats(staged_rows.where(touched).drop("event_date"))
         (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(table))
-        ledger.record(day)
+    for batch in sorted({r.batch for r in touches}):
+        ledger.record(batch)
     try:
         return spark.read.parquet(table).select(*DAILY_STATS_COLUMNS)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], "event_date date, brand string, price_count bigint, "
                                          "min_price double, max_price double, avg_price double, "
                                          "stddev_price double, median_price double")

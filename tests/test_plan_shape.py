@@ -8,7 +8,8 @@ import re
 
 import pytest
 
-from shopflow.plans import analytics, reports
+from shopflow.operators.dedup import delivery_counts_per_day
+from shopflow.plans import analytics, incremental, reports
 from shopflow.sources.tables import read_events
 
 
@@ -68,3 +69,24 @@ def test_partial_aggregation_before_the_first_exchange(spark, sf001, build):
 def test_top_k_limits_each_task_before_the_shuffle(spark, sf001):
     plan = plan_text(analytics.top_viewed_products_per_brand(read_events(spark, sf001)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_outliers_join_small_statistics_without_a_shuffle(spark, sf001):
+    plan = plan_text(analytics.price_outliers_per_brand(read_events(spark, sf001)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert not re.search(r"\) Exchange\b", plan)
+
+
+def test_repeat_deliveries_are_counted_from_one_scan(spark, sf001):
+    plan = plan_text(delivery_counts_per_day(read_events(spark, sf001)))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+
+
+def test_daily_statistics_read_the_events_once(spark, sf001, tmp_path, monkeypatch):
+    scans = []
+    events = read_events(spark, sf001)
+    with_column = type(events).withColumn
+    monkeypatch.setattr(type(events), "withColumn", lambda frame, *a: (
+        scans.append(1) if frame is events else None) or with_column(frame, *a))
+    incremental.upsert_daily_brand_stats(events, str(tmp_path / "store"))
+    assert len(scans) == 1

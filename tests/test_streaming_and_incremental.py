@@ -56,6 +56,8 @@ def _stream_in_two_runs(spark, paths, start, out, tmp_path):
 @pytest.mark.parametrize("start,current,expected", [
     (streaming.start_product_view_counts, streaming.product_view_counts_current,
      lambda ev: reports.product_view_counts(ev)),
+    (streaming.start_brand_avg_purchase_price, streaming.brand_avg_purchase_price_current,
+     lambda ev: reports.brand_avg_purchase_price(ev)),
     (streaming.start_brand_price_stats, streaming.brand_price_stats_current,
      lambda ev: reports.brand_price_profile(ev).select(
          "brand", "price_count", "min_price", "max_price", "avg_price", "stddev_price")),
@@ -63,7 +65,7 @@ def _stream_in_two_runs(spark, paths, start, out, tmp_path):
      lambda ev: first_deliveries(ev)),
     (streaming.start_inactivity_sessions, streaming.inactivity_sessions_current,
      lambda ev: quality.inactivity_sessions(ev)),
-], ids=["view_counts", "price_stats", "dedup", "visits"])
+], ids=["view_counts", "avg_purchase_price", "price_stats", "dedup", "visits"])
 def test_stream_matches_batch_after_restart(spark, arrivals, tmp_path, start, current, expected):
     events, paths = arrivals
     out = str(tmp_path / "out")
@@ -209,3 +211,35 @@ def test_snapshot_keeps_current_rows(spark, arrivals, tmp_path):
             snapshot_changelog(spark, out, ["product_id"], streaming.VIEW_COUNTS_SCHEMA)
     assert_same_rows(streaming.product_view_counts_current(spark, out),
                      reports.product_view_counts(events).toPandas())
+
+
+def test_late_arrival_day_is_kept_after_a_restart(spark, sf001, tmp_path):
+    events = read_events(spark, sf001)
+    day = utc_date("received_at").cast("string")
+    days = sorted(r[0] for r in events.select(day).distinct().collect())[:3]
+    views, stats = str(tmp_path / "views"), str(tmp_path / "stats")
+    for known in ([days[0], days[2]], days, days):
+        rows = events.where(day.isin(known))
+        assert_same_rows(incremental.upsert_view_counts(rows, views).select("product_id", "view_count"),
+                         reports.product_view_counts(rows).toPandas())
+        assert (incremental.merge_brand_stats(rows, stats).agg(F.sum("price_count")).first()
+                == reports.brand_price_profile(rows).agg(F.sum("price_count")).first())
+
+
+def test_shopper_with_most_rows_reaches_the_state_as_few_visits(spark):
+    rows = [(1, 60_000_000 * i + j) for i in range(0, 300, 100) for j in range(2000)] + [(2, 5)]
+    times = spark.createDataFrame(rows, "user_id bigint, t bigint").coalesce(1)
+    visits = times.mapInPandas(streaming._local_visits, "user_id bigint, start_us bigint, end_us bigint, n bigint")
+    assert sorted(map(tuple, visits.collect())) == [
+        (1, 60_000_000 * i, 60_000_000 * i + 1999, 2000) for i in range(0, 300, 100)] + [(2, 5, 5, 1)]
+
+
+def test_hourly_brand_views_drop_rows_that_arrive_too_late(spark, sf001):
+    got = streaming.streaming_hourly_brand_views_watermarked_from_tables(spark, sf001)
+    views = read_events(spark, sf001).where(F.col("event_type") == "view")
+    hours = (views.groupBy(F.window("event_time", "1 hour").alias("w"), "brand").count()
+             .select(F.col("w.start").alias("window_start"), "brand", "count"))
+    pairs = got.join(hours, (got["window_start"] == hours["window_start"]) & got["brand"].eqNullSafe(hours["brand"]))
+    assert pairs.count() == got.count() == got.select("window_start", "brand").distinct().count()
+    assert pairs.where(F.col("view_count") > F.col("count")).isEmpty()
+    assert 0 < got.agg(F.sum("view_count")).first()[0] < views.count()
