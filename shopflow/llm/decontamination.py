@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.staging import staged
-from shopflow.llm.texts import LETTER_WORDS, shingle_hashes, text_slices, word_hashes
+from shopflow.llm.texts import LETTER_WORDS, map_texts, shingle_hashes, text_slices, word_hashes
 from shopflow.operators.joins import null_safe_join
 
 WINDOW_WORDS = 13
@@ -62,8 +62,8 @@ def benchmark_windows(items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
                  pa.array([r[2] for r in rows], pa.int32()), pa.array([r[3] for r in rows], pa.list_(pa.int64()))],
                 ["item_id", "size", "width", "shingles"])
 
-    return items.select(F.col("item_id").cast("string"), "text").mapInArrow(
-        cut, "item_id string, size int, width int, shingles array<long>").distinct()
+    return map_texts(items.select(F.col("item_id").cast("string"), "text"), cut,
+                     "item_id string, size int, width int, shingles array<long>").distinct()
 
 
 def _bit_table(windows: DataFrame) -> np.ndarray:
@@ -112,8 +112,8 @@ def _stretches(documents: DataFrame, table: np.ndarray, shapes: dict[int, tuple[
                  pa.array(firsts, pa.int64()), pa.array(kept, pa.list_(pa.int64()))],
                 ["doc_id", "n_words", "width", "first", "stretch"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        scan, "doc_id long, n_words long, width int, first long, stretch array<long>")
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), scan,
+                     "doc_id long, n_words long, width int, first long, stretch array<long>")
 
 
 def benchmark_overlaps(documents: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

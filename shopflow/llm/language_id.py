@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.staging import staged
-from shopflow.llm.texts import text_slices
+from shopflow.llm.texts import map_texts, text_slices
 from shopflow.operators.joins import null_safe_join
 
 #: Trigram counts are kept in two to this power slots.
@@ -83,8 +83,8 @@ def _trigram_model(rows: DataFrame, languages: list[str]) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(language, pa.int32()), pa.array(slot, pa.int32()),
                                           pa.array(totals[language, slot], pa.int64())], ["language", "slot", "n"])
 
-    found = (rows.where(F.col("declared").isin(languages)).select("text", "declared")
-             .mapInArrow(count, "language int, slot int, n long")
+    found = (map_texts(rows.where(F.col("declared").isin(languages)).select("text", "declared"), count,
+                       "language int, slot int, n long")
              .groupBy("language", "slot").agg(F.sum("n").alias("n")).toArrow())
     totals = np.full((size, len(languages)), 0.5)
     totals[found["slot"].to_numpy(), found["language"].to_numpy()] += found["n"].to_numpy()
@@ -115,7 +115,7 @@ def _text_likelihoods(rows: DataFrame, model: np.ndarray) -> DataFrame:
                  lists.cast(pa.list_(pa.float64()))], [*others, "letters", "likelihoods"])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return rows.mapInArrow(score, f"{schema}, letters long, likelihoods array<double>")
+    return map_texts(rows, score, f"{schema}, letters long, likelihoods array<double>")
 
 
 def _best(values: str) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.staging import staged
-from shopflow.llm.texts import SPACED_WORDS, mix, shingle_hashes, text_slices, word_hashes
+from shopflow.llm.texts import SPACED_WORDS, map_texts, mix, shingle_hashes, text_slices, word_hashes
 from shopflow.session import shared_dir
 
 SHINGLE_WORDS = 5
@@ -91,7 +91,7 @@ def minhash_signatures(documents: DataFrame, words: int = SHINGLE_WORDS, bands:
                  _lists(band_keys), _lists(sketches)],
                 ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, _SIGNATURES)
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), sign, _SIGNATURES)
 
 
 def _shingle_table(documents: DataFrame, words: int) -> DataFrame:
@@ -100,7 +100,7 @@ def _shingle_table(documents: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), _lists(list(_shingle_sets(batch.column(1), words)))], ["doc_id", "shingles"])
 
-    return documents.mapInArrow(sets, "doc_id long, shingles array<long>")
+    return map_texts(documents, sets, "doc_id long, shingles array<long>")
 
 
 def _bucket_pairs(signatures: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.staging import staged
+from shopflow.llm.texts import map_texts
 from shopflow.llm.tokens import END_ID, encoding, ranks_path
 
 CAPACITY = 2048
@@ -50,8 +51,8 @@ def token_pieces(documents: DataFrame, capacity: int = CAPACITY, ranks_file: str
                                              [pa.array([], pa.int64())] * 5,
                                              ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+    return map_texts(
+        documents.select(F.col("doc_id").cast("long"), "text"), cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
 
 def _fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -151,7 +152,7 @@ def sequence_ids(documents: DataFrame, packed: DataFrame, ranks_file: str | None
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.uint32())).cast(
                 pa.list_(pa.int32()))], ["doc_id", "ids"])
 
-    tokens = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    tokens = map_texts(documents.select(F.col("doc_id").cast("long"), "text"), encode, "doc_id long, ids array<int>")
     pieces = packed.join(tokens, "doc_id").select(
         "sequence_id", F.struct("offset", F.slice("ids", F.col("start").cast("int") + 1, F.col("length").cast("int"))
                                 .alias("ids")).alias("piece"))
