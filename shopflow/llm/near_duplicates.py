@@ -7,10 +7,13 @@ Jaccard similarity of at least ``similarity``.
    universal hashes over its shingles.  Documents with equal sets are one class
    from here on, so thousands of copies cost as much as one.
 2. Documents whose ``rows`` minima of a band agree meet in a bucket.  Each
-   member is paired with the bucket's least document, never with all others.
+   member is paired with the bucket's least document, which settles nearly all.
 3. A pair whose signatures agree too little to reach the similarity goes; the
    others are checked on the full shingle sets.
 4. Links become components by alternating large-star and small-star steps.
+5. Some buckets still hold several components, which another pair of members may
+   link.  Their members' signatures are compared in blocks, and only pairs of
+   different components that come close to the similarity are checked as above.
 
 With 48 bands of 6 minima, a pair at similarity 0.75 meets in some bucket with
 a probability of 0.9999.
@@ -25,17 +28,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.staging import staged
 from shopflow.llm.texts import SPACED_WORDS, map_texts, mix, shingle_hashes, text_slices, word_hashes
 from shopflow.session import shared_dir
+from shopflow.sources.staging import staged
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 BANDS, ROWS = 48, 6
+#: Members of a bucket whose signatures one task compares with as many others.
+BLOCK_MEMBERS = 500
 #: Signature bits kept for estimates, in 64-bit parts.
 SKETCH_PARTS = 4
 
-_SIGNATURES = "doc_id long, n_shingles long, set_key string, bands array<long>, sketch array<long>"
+_SIGNATURES = "doc_id long, n_shingles long, set_key string, bands array<long>, sketch array<long>, minima binary"
 _LONGS = pa.list_(pa.int64())
 
 
@@ -64,7 +69,10 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 
 def minhash_signatures(documents: DataFrame, words: int = SHINGLE_WORDS, bands: int = BANDS,
                        rows: int = ROWS) -> DataFrame:
-    """Per document: its number of distinct shingles, a key of the whole set, band keys and sketch."""
+    """Per document: its number of distinct shingles, a key of the whole set, band keys and signature.
+
+    ``minima`` has a byte of each minimum, ``sketch`` a bit.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(7)
@@ -72,24 +80,27 @@ def minhash_signatures(documents: DataFrame, words: int = SHINGLE_WORDS, bands:
         terms = random.integers(0, 2**32, (bands * rows, 1), dtype=np.uint32)
         weights = random.integers(0, 2**63, rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         for batch in batches:
-            sizes, keys, band_keys, sketches = [], [], [], []
+            sizes, keys, band_keys, sketches, minima = [], [], [], [], []
             for shingles in _shingle_sets(batch.column(1), words):
                 sizes.append(len(shingles))
                 if not len(shingles):
                     keys.append(None)
                     band_keys.append(np.zeros(0, np.uint64))
                     sketches.append(np.zeros(0, np.uint64))
+                    minima.append(None)
                     continue
                 keys.append(f"{int(shingles.sum()):016x}{int(mix(shingles).sum()):016x}")
                 least = _universal_minima(shingles, factors, terms)
                 in_band = (least.astype(np.uint64).reshape(bands, rows) * weights).sum(axis=1)
                 band_keys.append(mix(in_band + np.arange(bands, dtype=np.uint64)))
-                bits = np.packbits((mix(least.astype(np.uint64)) & np.uint64(1)).astype(np.uint8))
+                mixed = mix(least.astype(np.uint64)).astype(np.uint8)
+                minima.append(mixed.tobytes())
+                bits = np.packbits(mixed & 1)
                 sketches.append(np.resize(bits, SKETCH_PARTS * 8).view(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.string()),
-                 _lists(band_keys), _lists(sketches)],
-                ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
+                 _lists(band_keys), _lists(sketches), pa.array(minima, pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "bands", "sketch", "minima"])
 
     return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), sign, _SIGNATURES)
 
@@ -119,21 +130,79 @@ def _with_both(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
     return pairs
 
 
-def similar_pairs(documents: DataFrame, signatures: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Bucket pairs whose full shingle sets reach ``similarity``."""
+def promising_pairs(signatures: DataFrame, similarity: float) -> DataFrame:
+    """The bucket pairs whose sketches don't rule out ``similarity``."""
     bits = SKETCH_PARTS * 64
     # At the similarity, a bit of both sketches agrees with this probability; five deviations below is safe.
     agree = (1 + similarity) / 2
     most = int(bits * (1 - agree) + 5 * (bits * agree * (1 - agree)) ** 0.5)
     differing = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_PARTS))
-    pairs = staged(_with_both(_bucket_pairs(signatures), signatures, "sketch").where(differing <= most)
-                   .select("a", "b"), "near-duplicate-pairs")
+    return _with_both(_bucket_pairs(signatures), signatures, "sketch").where(differing <= most).select("a", "b")
+
+
+def checked_links(pairs: DataFrame, documents: DataFrame, words: int, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) whose full shingle sets reach ``similarity``."""
+    pairs = staged(pairs, "near-duplicate-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = staged(_shingle_table(documents.join(involved, "doc_id", "left_semi"), words), "shingle-sets")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
-    return (_with_both(pairs, sets, "shingles")
-            .where(common >= F.lit(similarity) * union).select("a", "b"))
+    return staged(_with_both(pairs, sets, "shingles")
+                  .where(common >= F.lit(similarity) * union).select("a", "b"), "near-duplicate-links")
+
+
+def unsettled_pairs(signatures: DataFrame, components: DataFrame, rows: int, similarity: float) -> DataFrame:
+    """(a, b): members of one bucket in different components whose signatures nearly reach ``similarity``."""
+    entries = (signatures.join(components, "doc_id", "left")
+               .select("doc_id", F.coalesce("component", "doc_id").alias("component"),
+                       F.posexplode("bands").alias("band", "bucket")))
+    # With two members, the pair has been checked.
+    split = (entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                           F.max("component").alias("high"))
+             .where("n > 2 AND low < high").select("bucket", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("blocks")))
+    members = entries.join(split, "bucket").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocks = (members.withColumn("other", other)
+              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+              .join(signatures.select("doc_id", "minima"), "doc_id")
+              .select("bucket", "low", "high", "band", "own", "doc_id", "component", "minima"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held = None, []
+        for batch in batches:
+            for bucket, low, high, *member in zip(*(c.to_pylist() for c in batch.columns)):
+                if (bucket, low, high) != key:
+                    yield _close_pairs(held, rows, similarity)
+                    key, held = (bucket, low, high), []
+                held.append(member)
+        yield _close_pairs(held, rows, similarity)
+
+    return (blocks.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+            .mapInArrow(compare, "a long, b long"))
+
+
+def _close_pairs(members: list[list], rows: int, similarity: float) -> pa.RecordBatch:
+    """Pairs of different components in a block of one bucket, each in the first band that both share."""
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    if members:
+        band, own, docs, components, minima = zip(*members)
+        own, docs, components = np.array(own), np.array(docs), np.array(components)
+        minima = np.array([np.frombuffer(m, np.uint8) for m in minima])
+        count = minima.shape[1]
+        # A byte also agrees by chance; three deviations below the similarity.
+        least = similarity - 3 * (similarity * (1 - similarity) / count) ** 0.5
+        across = own.min() != own.max()
+        for i in range(len(docs) - 1):
+            others = np.flatnonzero(components[i + 1:] != components[i]) + i + 1
+            if across:
+                others = others[own[others] != own[i]]
+            same = minima[others] == minima[i]
+            near = same.mean(axis=1) >= least
+            shared = same[near].reshape(-1, count // rows, rows).all(axis=2)
+            others = others[near][shared.argmax(axis=1) == band[0]]
+            found.append((np.minimum(docs[others], docs[i]), np.maximum(docs[others], docs[i])))
+    sides = [np.concatenate(side) for side in zip(*found)] or [np.zeros(0, np.int64)] * 2
+    return pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in sides], ["a", "b"])
 
 
 def star_components(links: DataFrame) -> DataFrame:
@@ -176,7 +245,10 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity
                      .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")),
                      "shingle-set-classes")
     firsts = members.where("doc_id = first_id AND n_shingles > 0").select("doc_id")
-    links = similar_pairs(documents, signatures.join(firsts, "doc_id", "left_semi"), words, similarity)
+    signatures = signatures.join(firsts, "doc_id", "left_semi")
+    links = checked_links(promising_pairs(signatures, similarity), documents, words, similarity)
+    further = unsettled_pairs(signatures, star_components(links), ROWS, similarity).distinct()
+    links = links.union(checked_links(further, documents, words, similarity))
     components = star_components(links).withColumnRenamed("doc_id", "first_id")
     component = F.coalesce("component", "first_id")
     return (members.join(components, "first_id", "left")
