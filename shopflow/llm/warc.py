@@ -29,6 +29,8 @@ from shopflow.sources.staging import staged
 OPENING = b"WARC/1.0\r\n"
 #: Smaller payloads are stored again each time.
 LEAST_REVISITED_BYTES = 1000
+#: Places in archives that one task follows, about.
+PLACES_TOGETHER = 500_000
 #: The headers of a record are looked for in so many bytes.
 HEADER_BYTES = 1 << 16
 
@@ -169,12 +171,14 @@ def chained_places(links: DataFrame) -> DataFrame:
     """
     shared_dir(links.sparkSession)
     jumps = links.select("file", "begin", "next").checkpoint()
-    reached = jumps.where("begin = 0").select("file", "begin").checkpoint()
+    tasks = 1 + jumps.count() // PLACES_TOGETHER  # these rows are short, and each round writes them again
+    reached = jumps.where("begin = 0").select("file", "begin").coalesce(tasks).checkpoint()
     while not jumps.isEmpty():
         further = reached.join(jumps, ["file", "begin"]).select("file", F.col("next").alias("begin"))
-        reached = reached.union(further).checkpoint()
+        reached = reached.union(further).coalesce(tasks).checkpoint()
         ahead = jumps.select("file", F.col("begin").alias("next"), F.col("next").alias("after"))
-        jumps = jumps.join(ahead, ["file", "next"]).select("file", "begin", F.col("after").alias("next")).checkpoint()
+        jumps = (jumps.join(ahead, ["file", "next"]).select("file", "begin", F.col("after").alias("next"))
+                 .coalesce(tasks).checkpoint())
     return reached.join(links, ["file", "begin"], "left_semi")
 
 
