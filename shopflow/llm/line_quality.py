@@ -201,8 +201,8 @@ def fit_line_model(labelled: DataFrame) -> LineModel:
                          pa.array([size[lines].astype("<f4").tobytes()], pa.binary()),
                          pa.array([int(good[low + i])], pa.int32())], ["features", "size", "good"])
 
-    rows = map_texts(
-        labelled.select("text", F.col("quality").cast("int")), features, "features binary, size binary, good int").toArrow().to_pylist()
+    rows = map_texts(labelled.select("text", F.col("quality").cast("int")), features,
+                     "features binary, size binary, good int").toArrow().to_pylist()
     if not rows:
         return LineModel(np.zeros(FEATURES), np.zeros((2, 2)), (0.0, 0.0))
     values = np.concatenate([np.frombuffer(r["features"], "<f4") for r in rows]).reshape(-1, FEATURES).astype(float)
@@ -242,8 +242,8 @@ def score_documents(documents: DataFrame, model: LineModel) -> DataFrame:
                 [batch.column(0), pa.array(columns[0], pa.float64()), pa.array(columns[1].astype(np.int64)),
                  pa.array(columns[2].astype(np.int64))], ["doc_id", "score", "n_lines", "n_bad_lines"])
 
-    return map_texts(
-        documents.select(F.col("doc_id").cast("long"), "text"), score, "doc_id long, score double, n_lines long, n_bad_lines long")
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), score,
+                     "doc_id long, score double, n_lines long, n_bad_lines long")
 
 
 def is_held_out() -> Column:

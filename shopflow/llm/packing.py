@@ -51,8 +51,8 @@ def token_pieces(documents: DataFrame, capacity: int = CAPACITY, ranks_file: str
                                              [pa.array([], pa.int64())] * 5,
                                              ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    return map_texts(
-        documents.select(F.col("doc_id").cast("long"), "text"), cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), cut,
+                     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
 
 def _fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:

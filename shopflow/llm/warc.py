@@ -189,7 +189,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     were read.  After a damaged record the rest of its file is left out.
     """
     found = staged(map_texts(
-        _chunks(spark, folder), _candidates, f"file string, part long, place long, size long, span long, {_RECORD_SCHEMA}"), "record-places")
+        _chunks(spark, folder), _candidates,
+        f"file string, part long, place long, size long, span long, {_RECORD_SCHEMA}"), "record-places")
     sizes = found.groupBy("file", "part").agg(F.sum(F.col("size") + len(OPENING)).alias("bytes"))
     before = F.sum("bytes").over(Window.partitionBy("file").orderBy("part")) - F.col("bytes")
     parts = staged(sizes.select("file", "part", before.alias("before")), "archive-parts")

@@ -62,7 +62,7 @@ def test_same_as_comparing_every_run(spark, data_root):
 
 @pytest.mark.parametrize("held", [0, 3000])
 def test_crowded_marks_give_the_same(spark, monkeypatch, held):
-    # Rows are repeated in this process, where the lower limit holds.
+    # The lower limit only holds in this process, so that step runs here.
     rows = []
     documents = odd_documents()
     monkeypatch.setattr(repeated_text, "HELD_BYTES", held)
