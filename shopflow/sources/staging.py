@@ -7,6 +7,8 @@ table in a join only when it is below the session's broadcast threshold.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,17 @@ def staged(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of steps whose results are written.
+
+    Spark deletes them once the driver's garbage collector finds that no query needs
+    them, which may be long after the next step needs the disk.
+    """
+    spark.range(1).count()  # the session holds on to its latest query until another one has run
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def is_missing(error: AnalysisException) -> bool:
     """Whether a read failed because nothing was written to its path yet."""
     return error.getCondition() == "PATH_NOT_FOUND"
