@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.suffix_arrays import repeated_prefixes, suffix_array
 from shopflow.llm.texts import map_texts, mix, text_slices
-from shopflow.sources.staging import staged
+from shopflow.sources.staging import release_shuffles, staged
 
 LENGTH = 50
 #: Marks are chosen by the hashes of so many bytes.
@@ -199,13 +199,18 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     marks = text_marks(documents.select("doc_id", "text", F.xxhash64("text").alias("content")))
     same = Window.partitionBy("mark")
-    shared = (marks.withColumn("least", F.min("content").over(same)).withColumn("most", F.max("content").over(same))
-              .where("least < most").groupBy("doc_id").agg(F.collect_set(F.struct("mark", "place")).alias("marks"))
-              .join(copies, "doc_id", "left_anti"))
+    shared = staged(
+        marks.withColumn("least", F.min("content").over(same)).withColumn("most", F.max("content").over(same))
+        .where("least < most").groupBy("doc_id").agg(F.collect_set(F.struct("mark", "place")).alias("marks"))
+        .join(copies, "doc_id", "left_anti"), "shared-marks")
+    del marks
+    release_shuffles(documents.sparkSession)
     around = map_texts(documents.join(shared, "doc_id"), _surroundings,
                        "mark long, run binary, doc_id long, starts array<long>")
     found = staged(map_texts(around.repartition("mark").sortWithinPartitions("mark", "run", "doc_id"), _repeats, _SPANS),
                    "repeated-runs")
+    del around
+    release_shuffles(documents.sparkSession)
     spans = (found.where("run IS NULL").select("doc_id", "start", "end")
              .union(_run_by_run(found.where("run IS NOT NULL")))
              .union(copies.select("doc_id", F.lit(0).cast("long"), F.col("size").cast("long"))))

@@ -68,7 +68,7 @@ def _order_names(names: np.ndarray, depth: int) -> np.ndarray:
         after = np.zeros(len(rank), np.int64)
         after[:-width] = rank[width:] + 1
         key = rank * (len(rank) + 2) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ranked = np.concatenate(([0], np.cumsum(np.diff(key[order]) > 0)))
         rank = np.empty_like(ranked)
         rank[order] = ranked
@@ -110,7 +110,8 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
     names = np.empty(len(order), np.int64)
     names[order] = np.cumsum(new) - 1
     if not new.all():
-        order = _order_names(names, len(names) if depth is None else depth)
+        # Leftmost-smaller places are two letters apart at least.
+        order = _order_names(names, len(names) if depth is None else depth // 2 + 1)
     return _induce(text, smaller, leftmost[order])
 
 
