@@ -10,9 +10,14 @@ Four kinds of evidence meet in one posterior probability per language:
   smoothed towards its suffix, and the suffix's towards the whole corpus, so a
   host with few pages says little.
 
-All counts come from grouped aggregation over every row.  Only tables with a
-bounded number of rows, languages by trigram slots and languages by declared
-codes, reach the driver.
+Every declared language with enough text to learn its trigrams takes part,
+however rare it is among the rows.  One more choice stands for all other
+languages: its likelihood is that of trigrams at large, which a text in no known
+language fits better than any of the known ones.
+
+All counts come from grouped aggregation over every row.  Only the trigrams of
+known languages and how these declare each other reach the driver; the model that
+tasks share has 128 KB for each language.
 """
 
 from __future__ import annotations
@@ -30,8 +35,14 @@ from shopflow.sources.staging import staged
 
 #: Trigram counts are kept in two to this power slots.
 SLOT_BITS = 14
-#: A declared code is a language to tell apart when it has this share of the rows.
-LEAST_SHARE = 0.005
+#: A declared code is a language to tell apart when the texts that declare it have so many trigrams.
+LEAST_TRIGRAMS = 20_000
+#: Languages whose trigrams a task counts before it passes the counts on, about.
+COUNTED_TOGETHER = 200
+#: Texts whose trigrams are looked up at once.
+SCORED_TOGETHER = 64
+#: Flattens the shares of the known languages' trigrams into those of any language; 0 would make all equal.
+BACKGROUND_POWER = 0.25
 #: Pseudo-rows that a host takes from its suffix, and a suffix from the corpus.
 HOST_WEIGHT, SUFFIX_WEIGHT = 20.0, 50.0
 #: Neighbouring trigrams share letters, so each counts for less than a whole observation.
@@ -60,35 +71,61 @@ def _trigram_slots(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     return slots[good], np.searchsorted(good, starts)
 
 
-def _declared_languages(rows: DataFrame) -> list[str]:
-    """Declared codes with at least LEAST_SHARE of the rows that declare one: 1 / LEAST_SHARE at most."""
-    counts = rows.where("declared IS NOT NULL").groupBy("declared").agg(F.count("*").alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return sorted(r["declared"] for r in counts.where(F.col("n") >= LEAST_SHARE * total).collect())
-
-
-def _trigram_model(rows: DataFrame, languages: list[str]) -> np.ndarray:
-    """Log-likelihood of each slot (row) in each language (column), from all rows that declare one."""
+def _declared_trigrams(rows: DataFrame) -> DataFrame:
+    """(declared, slot, n): how often each trigram slot occurs in the texts that declare a code."""
     size = 2**SLOT_BITS
 
+    def counted(totals: dict[str, np.ndarray]) -> pa.RecordBatch:
+        slots = [np.flatnonzero(n) for n in totals.values()]
+        codes = np.repeat(np.arange(len(totals)), [len(x) for x in slots])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(totals), pa.string()).take(pa.array(codes, pa.int64())),
+             pa.array(np.concatenate([*slots, []]), pa.int32()),
+             pa.array(np.concatenate([*(n[x] for n, x in zip(totals.values(), slots)), []]), pa.int64())],
+            ["declared", "slot", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(languages), size), np.int64)
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            order = np.array([languages.index(x) for x in batch.column(1).to_pylist()], np.int64)
+            declared = np.array(batch.column(1).to_pylist(), object)
             for low, high, data, bounds in text_slices(batch.column(0)):
                 slots, ends = _trigram_slots(data, bounds)
-                key = np.repeat(order[low:high], np.diff(ends)) * size + slots[:ends[-1]]
-                totals += np.bincount(key, minlength=totals.size).reshape(totals.shape)
-        language, slot = np.nonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(language, pa.int32()), pa.array(slot, pa.int32()),
-                                          pa.array(totals[language, slot], pa.int64())], ["language", "slot", "n"])
+                codes, order = np.unique(declared[low:high], return_inverse=True)
+                key = np.repeat(order, np.diff(ends)) * size + slots[:ends[-1]]
+                for code, n in zip(codes, np.bincount(key, minlength=len(codes) * size).reshape(-1, size)):
+                    totals[code] = totals[code] + n if code in totals else n.copy()
+                if len(totals) > COUNTED_TOGETHER:
+                    yield counted(totals)
+                    totals = {}
+        yield counted(totals)
 
-    found = (map_texts(rows.where(F.col("declared").isin(languages)).select("text", "declared"), count,
-                       "language int, slot int, n long")
-             .groupBy("language", "slot").agg(F.sum("n").alias("n")).toArrow())
-    totals = np.full((size, len(languages)), 0.5)
-    totals[found["slot"].to_numpy(), found["language"].to_numpy()] += found["n"].to_numpy()
-    return np.log(totals / totals.sum(axis=0))
+    return (map_texts(rows.where("declared IS NOT NULL").select("text", "declared"), count,
+                      "declared string, slot int, n long")
+            .groupBy("declared", "slot").agg(F.sum("n").alias("n")))
+
+
+def _trigram_model(rows: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The known languages, and the log-likelihood of each slot (row) in each of them (column).
+
+    The last column is for texts in no known language.
+    """
+    trigrams = staged(_declared_trigrams(rows), "declared-trigrams")
+    known = trigrams.groupBy("declared").agg(F.sum("n").alias("all")).where(F.col("all") >= LEAST_TRIGRAMS)
+    found = trigrams.join(known.select("declared"), "declared").toArrow()
+    codes = found["declared"].combine_chunks().dictionary_encode()
+    languages = sorted(codes.dictionary.to_pylist())
+    if not languages:
+        return [], np.zeros((2**SLOT_BITS, 1))
+    place = np.array([languages.index(x) for x in codes.dictionary.to_pylist()])
+    counts = np.zeros((2**SLOT_BITS, len(languages)))
+    counts[found["slot"].to_numpy(), place[codes.indices.to_numpy()]] = found["n"].to_numpy()
+    shares = (counts + 0.5) / (counts + 0.5).sum(axis=0)
+    background = (shares**BACKGROUND_POWER).mean(axis=1, keepdims=True)
+    background /= background.sum()
+    # The more kinds of trigrams a language has shown, the likelier are ones it has not shown yet.
+    kinds = (counts > 0).sum(axis=0)
+    known_to = (counts + kinds * background) / (counts.sum(axis=0) + kinds)
+    return languages, np.log(np.hstack([known_to, background]))
 
 
 def _text_likelihoods(rows: DataFrame, model: np.ndarray) -> DataFrame:
@@ -98,18 +135,19 @@ def _text_likelihoods(rows: DataFrame, model: np.ndarray) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
+        size, n = table.shape
         for batch in batches:
-            counts, scores = [], []
+            counts, scores = [], [np.zeros((0, n))]
             for _, _, data, bounds in text_slices(batch.column("text")):
                 slots, ends = _trigram_slots(data, bounds)
                 counts.append(np.diff(ends))
-                sums = np.zeros((len(bounds), table.shape[1]))
-                for language in range(table.shape[1]):
-                    running = np.concatenate(([0.0], np.cumsum(table[slots, language])))
-                    sums[:, language] = running[ends]
-                scores.append(np.diff(sums, axis=0))
-            scores = np.concatenate(scores) if scores else np.zeros((0, table.shape[1]))
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(scores.ravel()), table.shape[1])
+                for low in range(0, len(counts[-1]), SCORED_TOGETHER):
+                    lengths = counts[-1][low:low + SCORED_TOGETHER]
+                    key = np.repeat(np.arange(len(lengths)), lengths) * size
+                    key += slots[ends[low]:ends[low + len(lengths)]]
+                    scores.append(np.bincount(key, minlength=len(lengths) * size).reshape(-1, size)
+                                  .astype(np.float64) @ table)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(scores).ravel()), n)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in others), pa.array(np.concatenate(counts or [[]]), pa.int64()),
                  lists.cast(pa.list_(pa.float64()))], [*others, "letters", "likelihoods"])
@@ -123,64 +161,75 @@ def _best(values: str) -> Column:
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
 
 
-def _shares(rows: DataFrame, key: str, n: int, towards: Column | str, weight: float) -> DataFrame:
-    """(key, shares): the languages that texts of each key show, smoothed by ``weight`` rows of ``towards``."""
-    counts = [F.count_if(F.col("shown") == i) for i in range(n)]
-    return (rows.groupBy(key).agg(F.array(*counts).alias("counts"), F.first(towards).alias("prior"))
-            .select(key, F.zip_with("counts", "prior", lambda c, p: c + F.lit(weight) * p).alias("sums"))
+def _shares(counts: DataFrame, key: str, n: int, weight: float) -> DataFrame:
+    """``counts`` (key, counts by language, prior) with ``shares``: the counts, smoothed by ``weight`` rows of prior."""
+    each = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.coalesce(F.element_at("counts", i), F.lit(0)))
+    return (counts.select(key, F.zip_with(each, "prior", lambda c, p: c + F.lit(weight) * p).alias("sums"))
             .select(key, F.transform("sums", lambda s: s / F.aggregate("sums", F.lit(0.0), lambda a, b: a + b))
                     .alias("shares")))
 
 
+def _host_shares(shown: DataFrame, corpus: Column, n: int) -> DataFrame:
+    """(host, shares): the languages that each host's texts show, smoothed towards its suffix and the corpus."""
+    tallies = staged(shown.groupBy("host", "suffix", "shown").agg(F.count("*").alias("n")), "language-tallies")
+    by_language = F.map_from_entries(F.collect_list(F.struct("shown", "n"))).alias("counts")
+    suffixes = _shares(tallies.groupBy("suffix", "shown").agg(F.sum("n").alias("n")).groupBy("suffix")
+                       .agg(by_language).withColumn("prior", corpus), "suffix", n, SUFFIX_WEIGHT)
+    hosts = (tallies.groupBy("host", "shown").agg(F.sum("n").alias("n"), F.min("suffix").alias("suffix"))
+             .groupBy("host").agg(by_language, F.min("suffix").alias("suffix")))
+    return staged(_shares(null_safe_join(hosts, suffixes, ["suffix"]).withColumnRenamed("shares", "prior"),
+                          "host", n, HOST_WEIGHT), "host-languages")
+
+
 def identify_languages(rows: DataFrame) -> DataFrame:
     """Per row of ``rows`` (id, text, declared, suffix, host): language, confidence, text_language, accepted.
 
     ``declared``, ``suffix`` and ``host`` may be null, which says nothing.
-    ``text_language`` is what the text alone shows, null for a text without
-    letters.  A row is accepted when its text has letters and one language has a
-    posterior probability of LEAST_CONFIDENCE.  Without any declared language in
-    the table nothing can be learned, and no row is accepted.
+    ``language`` is null for a text in none of the known languages, those that
+    texts with LEAST_TRIGRAMS trigrams declare.  ``text_language`` is what the text
+    alone shows, null also for a text without letters.  A row is accepted when its
+    text has letters and a known language has a posterior probability of
+    LEAST_CONFIDENCE.  Without any known language no row is accepted.
     """
     rows = rows.select("id", "text", F.lower(F.regexp_extract(F.trim("declared"), "^[A-Za-z]+", 0)).alias("declared"),
                        "suffix", "host").withColumn("declared", F.expr("nullif(declared, '')"))
-    languages = _declared_languages(rows)
+    languages, model = _trigram_model(rows)
     if not languages:
         return rows.select("id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"),
                            F.lit(None).cast("string").alias("text_language"), F.lit(False).alias("accepted"))
-    n, names = len(languages), F.array(*map(F.lit, languages))
-    scored = staged(_text_likelihoods(rows, _trigram_model(rows, languages))
+    # The last choice is no known language, and the last code any that names none.
+    n, names = len(languages) + 1, F.array(*map(F.lit, languages), F.lit(None).cast("string"))
+    place = F.array_position(F.array(*map(F.lit, languages)), F.col("declared")).cast("int")
+    code = F.when(place > 0, place - 1).when(place == 0, n - 1)
+    scored = staged(_text_likelihoods(rows, model).withColumn("code", code).drop("declared")
                     .withColumn("shown", F.when(F.col("letters") > 0, _best("likelihoods"))), "language-likelihoods")
     shown = scored.where("shown IS NOT NULL")
 
     totals = {r["shown"]: r["n"] for r in shown.groupBy("shown").agg(F.count("*").alias("n")).collect()}
     whole = np.array([totals.get(i, 0) + 1.0 for i in range(n)])
     corpus = F.array(*map(F.lit, (whole / whole.sum()).tolist()))
-    suffixes = _shares(shown, "suffix", n, corpus, SUFFIX_WEIGHT)
-    of_host = null_safe_join(shown.select("host", "suffix", "shown"), suffixes, ["suffix"])
-    hosts = staged(_shares(of_host, "host", n, "shares", HOST_WEIGHT), "host-languages")
-
-    # How often texts of each language declare each code; codes that are no language here count as one.
-    code = F.coalesce(F.array_position(names, F.col("declared")).cast("int") - 1, F.lit(-1))
-    claims = np.ones((n, n + 1))
-    claims[np.arange(n), np.arange(n)] += 4
-    for r in shown.where("declared IS NOT NULL").groupBy("shown", code.alias("code")).count().collect():
+    hosts = _host_shares(shown, corpus, n)
+
+    # How often texts of each language declare each code.
+    claims = np.ones((n, n)) + 4 * np.eye(n)
+    for r in shown.where("code IS NOT NULL").groupBy("shown", "code").count().collect():
         claims[r["shown"], r["code"]] += r["count"]
     claims = np.log(claims / claims.sum(axis=1, keepdims=True))
-    by_code = F.array(*[F.array(*map(F.lit, claims[:, c].tolist())) for c in range(n + 1)])
-    says = F.when(F.col("declared").isNotNull(),
-                  F.element_at(by_code, F.when(code < 0, F.lit(n + 1)).otherwise(code + 1)))
+    says = rows.sparkSession.createDataFrame([(c, claims[:, c].tolist()) for c in range(n)],
+                                             "code int, says array<double>")
 
-    joined = null_safe_join(scored, hosts, ["host"], "left")
+    joined = null_safe_join(scored.join(F.broadcast(says), "code", "left"), hosts, ["host"], "left")
     silent = F.array_repeat(F.lit(0.0), n)
     logs = F.zip_with(F.zip_with(F.transform("likelihoods", lambda x: x * TRIGRAM_WEIGHT),
-                                 F.coalesce(says, silent), lambda a, b: a + b),
+                                 F.coalesce("says", silent), lambda a, b: a + b),
                       F.coalesce("shares", corpus), lambda a, p: a + F.log(p))
     best = F.aggregate(F.transform("logs", lambda x: F.exp(x - F.array_max("logs"))), F.lit(0.0), lambda a, b: a + b)
     return (joined.select("id", "letters", "shown", logs.alias("logs"))
             .select("id", F.element_at(names, _best("logs") + 1).alias("language"), (1 / best).alias("confidence"),
                     F.element_at(names, F.col("shown") + 1).alias("text_language"), "letters")
             .select("id", "language", "confidence", "text_language",
-                    ((F.col("letters") > 0) & (F.col("confidence") >= LEAST_CONFIDENCE)).alias("accepted")))
+                    (F.col("language").isNotNull() & (F.col("letters") > 0)
+                     & (F.col("confidence") >= LEAST_CONFIDENCE)).alias("accepted")))
 
 
 def document_languages(documents: DataFrame) -> DataFrame:
