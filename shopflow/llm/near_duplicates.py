@@ -151,11 +151,14 @@ def checked_links(pairs: DataFrame, documents: DataFrame, words: int, similarity
                   .where(common >= F.lit(similarity) * union).select("a", "b"), "near-duplicate-links")
 
 
-def unsettled_pairs(signatures: DataFrame, components: DataFrame, rows: int, similarity: float) -> DataFrame:
-    """(a, b): members of one bucket in different components whose signatures nearly reach ``similarity``."""
+def unsettled_pairs(signatures: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): members of one bucket in different components whose signatures nearly reach ``similarity``.
+
+    A pair comes once from each bucket that holds both.
+    """
     entries = (signatures.join(components, "doc_id", "left")
                .select("doc_id", F.coalesce("component", "doc_id").alias("component"),
-                       F.posexplode("bands").alias("band", "bucket")))
+                       F.explode("bands").alias("bucket")))
     # With two members, the pair has been checked.
     split = (entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"),
                                            F.max("component").alias("high"))
@@ -165,41 +168,38 @@ def unsettled_pairs(signatures: DataFrame, components: DataFrame, rows: int, sim
     blocks = (members.withColumn("other", other)
               .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
               .join(signatures.select("doc_id", "minima"), "doc_id")
-              .select("bucket", "low", "high", "band", "own", "doc_id", "component", "minima"))
+              .select("bucket", "low", "high", "own", "doc_id", "component", "minima"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, []
         for batch in batches:
             for bucket, low, high, *member in zip(*(c.to_pylist() for c in batch.columns)):
                 if (bucket, low, high) != key:
-                    yield _close_pairs(held, rows, similarity)
+                    yield _close_pairs(held, similarity)
                     key, held = (bucket, low, high), []
                 held.append(member)
-        yield _close_pairs(held, rows, similarity)
+        yield _close_pairs(held, similarity)
 
     return (blocks.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
             .mapInArrow(compare, "a long, b long"))
 
 
-def _close_pairs(members: list[list], rows: int, similarity: float) -> pa.RecordBatch:
-    """Pairs of different components in a block of one bucket, each in the first band that both share."""
+def _close_pairs(members: list[list], similarity: float) -> pa.RecordBatch:
+    """Pairs of different components in a block of one bucket."""
     found: list[tuple[np.ndarray, np.ndarray]] = []
     if members:
-        band, own, docs, components, minima = zip(*members)
+        own, docs, components, minima = zip(*members)
         own, docs, components = np.array(own), np.array(docs), np.array(components)
         minima = np.array([np.frombuffer(m, np.uint8) for m in minima])
         count = minima.shape[1]
-        # A byte also agrees by chance; three deviations below the similarity.
-        least = similarity - 3 * (similarity * (1 - similarity) / count) ** 0.5
+        # Five deviations below the similarity; bytes that agree by chance only add to the pairs.
+        least = similarity - 5 * (similarity * (1 - similarity) / count) ** 0.5
         across = own.min() != own.max()
         for i in range(len(docs) - 1):
             others = np.flatnonzero(components[i + 1:] != components[i]) + i + 1
             if across:
                 others = others[own[others] != own[i]]
-            same = minima[others] == minima[i]
-            near = same.mean(axis=1) >= least
-            shared = same[near].reshape(-1, count // rows, rows).all(axis=2)
-            others = others[near][shared.argmax(axis=1) == band[0]]
+            others = others[(minima[others] == minima[i]).mean(axis=1) >= least]
             found.append((np.minimum(docs[others], docs[i]), np.maximum(docs[others], docs[i])))
     sides = [np.concatenate(side) for side in zip(*found)] or [np.zeros(0, np.int64)] * 2
     return pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in sides], ["a", "b"])
@@ -247,7 +247,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity
     firsts = members.where("doc_id = first_id AND n_shingles > 0").select("doc_id")
     signatures = signatures.join(firsts, "doc_id", "left_semi")
     links = checked_links(promising_pairs(signatures, similarity), documents, words, similarity)
-    further = unsettled_pairs(signatures, star_components(links), ROWS, similarity).distinct()
+    further = unsettled_pairs(signatures, star_components(links), similarity).distinct()
     links = links.union(checked_links(further, documents, words, similarity))
     components = star_components(links).withColumnRenamed("doc_id", "first_id")
     component = F.coalesce("component", "first_id")

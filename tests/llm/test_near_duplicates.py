@@ -59,6 +59,15 @@ def test_odd_texts(spark):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_pairs_of_a_bucket_though_bytes_agree_in_an_earlier_band(spark):
+    # Made-up signatures: all bytes are equal, but only the second band's minima are.
+    rows = [(i, [i, 100], bytes(12)) for i in range(3)]
+    signatures = spark.createDataFrame(rows, "doc_id long, bands array<long>, minima binary")
+    alone = spark.createDataFrame([], "doc_id long, component long")
+    found = near_duplicates.unsettled_pairs(signatures, alone, similarity=0.75)
+    assert sorted(map(tuple, found.collect())) == [(0, 1), (0, 2), (1, 2)]
+
+
 def test_long_chain_becomes_one_component(spark):
     order = [*range(2, 401), 1]
     links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
