@@ -31,8 +31,6 @@ OPENING = b"WARC/1.0\r\n"
 LEAST_REVISITED_BYTES = 1000
 #: Places in archives that one task follows, about.
 PLACES_TOGETHER = 500_000
-#: The headers of a record are looked for in so many bytes.
-HEADER_BYTES = 1 << 16
 
 _BREAK = "\r\n"
 _HTTP = _BREAK.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "", ""])
@@ -89,7 +87,7 @@ def write_archives(pages: DataFrame, folder: str, captured: datetime | None = No
 
 def _parse(record: bytes) -> tuple[dict[str, str], int, int] | None:
     """Headers, where the block begins and its length, if ``record`` (without its opening) has them."""
-    end = record.find(b"\r\n\r\n", 0, HEADER_BYTES)
+    end = record.find(b"\r\n\r\n")
     if end < 0:
         return None
     lines = (line.partition(":") for line in record[:end].decode("utf-8", "replace").split(_BREAK))

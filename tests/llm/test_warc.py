@@ -28,7 +28,8 @@ ODD = [(1, "http://a.example/", None), (2, None, ""), (3, "http://b.example/ü x
        (4, "http://b.example/", "é" * 700), (5, "u", RECORD), (6, "u", RECORD * 40), (7, "u", "x\r\n\r\nWARC/1.0\r\n"),
        (8, "u", "WARC/1.0\r\nWARC/1.0\r\nContent-Length: 9999999\r\n\r\n"), (9, "u", "a" * 999), (10, "u", "a" * 999),
        (11, "u", "WARC/1.0\r\n" * 300), (12, "u", "WARC/1.0\r\n" * 300), (13, "u", "y" * 300_000 + RECORD),
-       (14, "u", "\r\n\r\n"), (15, "u", "WWARC/1.0\r\nWARC/1.0\r"), (16, "u", "é" * 700)]
+       (14, "u", "\r\n\r\n"), (15, "u", "WWARC/1.0\r\nWARC/1.0\r"), (16, "u", "é" * 700),
+       (17, "data:text/html," + "z" * 70_000, "after a long address")]
 
 
 @pytest.mark.parametrize("part_bytes", ["128m", "20000"])
