@@ -55,8 +55,8 @@ def secrets_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 2048."""
-    return pack_documents(docs)
+    """Place the documents' tokens in sequences of 2048; each piece of a document comes with its token ids."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -27,32 +27,41 @@ from shopflow.llm.tokens import END_ID, encoding, ranks_path
 from shopflow.sources.staging import staged
 
 CAPACITY = 2048
-#: Remainders of one length that are numbered by one task, about.
-NUMBERED_TOGETHER = 50_000
+#: Remainders of one length that are numbered by one task, about; fewer when they carry their ids.
+NUMBERED_TOGETHER, NUMBERED_WITH_IDS = 50_000, 10_000
 
 
 def _document_ids(text: str | None, encoder) -> np.ndarray:
     return np.array([*encoder.encode_ordinary(text or ""), END_ID], "<u4")
 
 
-def token_pieces(documents: DataFrame, capacity: int = CAPACITY, ranks_file: str | None = None) -> DataFrame:
-    """(doc_id, start, length, ids_crc32, doc_tokens) of each piece that a document is cut into."""
+def token_pieces(documents: DataFrame, capacity: int = CAPACITY, ranks_file: str | None = None,
+                 with_ids: bool = False) -> DataFrame:
+    """(doc_id, start, length, ids_crc32, doc_tokens) of each piece that a document is cut into, and its ids if asked."""
     path = ranks_path(ranks_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(path)
         for batch in batches:
-            rows = []
+            rows, tokens = [], [np.zeros(0, "<u4")]
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = _document_ids(text.as_py(), encoder)
                 rows += [(doc, at, len(piece), zlib.crc32(piece.tobytes()), len(ids))
                          for at in range(0, len(ids), capacity) for piece in [ids[at:at + capacity]]]
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)] if rows else
-                                             [pa.array([], pa.int64())] * 5,
-                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                if with_ids:
+                    tokens.append(ids)
+            columns = [pa.array(x, pa.int64()) for x in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5
+            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+            if with_ids:
+                bounds = np.cumsum([0, *(row[2] for row in rows)])
+                columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
+                                                        pa.array(np.concatenate(tokens).astype(np.int32))))
+                names.append("ids")
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), cut,
-                     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+                     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+                     + ", ids array<int>" * with_ids)
 
 
 def _fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -103,7 +112,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
 
 def _numbered(pieces: DataFrame) -> DataFrame:
     """``pieces`` with ``number``, which counts from 0 within each length, made by many tasks a length."""
-    parts = 1 + pieces.count() // NUMBERED_TOGETHER
+    parts = 1 + pieces.count() // (NUMBERED_WITH_IDS if "ids" in pieces.columns else NUMBERED_TOGETHER)
     pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts)))
     sizes = pieces.groupBy("length", "part").agg(F.count("*").alias("size"))
     before = F.sum("size").over(Window.partitionBy("length").orderBy("part")) - F.col("size")
@@ -113,19 +122,20 @@ def _numbered(pieces: DataFrame) -> DataFrame:
             .withColumn("number", F.col("before") + F.col("inside")).drop("part", "inside", "before"))
 
 
-def pack_documents(documents: DataFrame, capacity: int = CAPACITY, ranks_file: str | None = None) -> DataFrame:
+def pack_documents(documents: DataFrame, capacity: int = CAPACITY, ranks_file: str | None = None,
+                   with_ids: bool = False) -> DataFrame:
     """Place every token of ``documents`` (doc_id, text) in a sequence of at most ``capacity`` tokens.
 
     Per piece: doc_id, start (its document's tokens before it), length, ids_crc32
     (of its ids as little-endian 32-bit integers), doc_tokens, sequence_id and
-    offset (its place in the sequence).  A null text is an empty document of one
-    end token.  Repeated rows are packed as often as they come.
+    offset (its place in the sequence); ``with_ids`` adds its token ids.  A null text is an
+    empty document of one end token.  Repeated rows are packed as often as they come.
     """
-    pieces = staged(token_pieces(documents, capacity, ranks_file), "token-pieces")
+    pieces = staged(token_pieces(documents, capacity, ranks_file, with_ids), "token-pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # capacity rows at most
     plan = np.array(plan_sequences(counts, capacity), np.int64).reshape(-1, 5)
     shared = documents.sparkSession.sparkContext.broadcast(plan)
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    columns = pieces.columns
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plan = shared.value
@@ -138,26 +148,14 @@ def pack_documents(documents: DataFrame, capacity: int = CAPACITY, ranks_file: s
                 [*(batch.column(c) for c in columns), pa.array(sequence + turn), pa.array(offset + slot * length)],
                 [*columns, "sequence_id", "offset"])
 
-    return _numbered(pieces).select(*columns, "number").mapInArrow(
-        place, ", ".join(f"{c} long" for c in [*columns, "sequence_id", "offset"]))
+    schema = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
+    return map_texts(_numbered(pieces).select(*columns, "number"), place, f"{schema}, sequence_id long, offset long")
 
 
-def sequence_ids(documents: DataFrame, packed: DataFrame, ranks_file: str | None = None) -> DataFrame:
-    """(sequence_id, ids): the token ids of the sequences that ``pack_documents`` planned for ``documents``."""
-    path = ranks_path(ranks_file)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [_document_ids(text.as_py(), encoding(path)) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.uint32())).cast(
-                pa.list_(pa.int32()))], ["doc_id", "ids"])
-
-    tokens = map_texts(documents.select(F.col("doc_id").cast("long"), "text"), encode, "doc_id long, ids array<int>")
-    pieces = packed.join(tokens, "doc_id").select(
-        "sequence_id", F.struct("offset", F.slice("ids", F.col("start").cast("int") + 1, F.col("length").cast("int"))
-                                .alias("ids")).alias("piece"))
-    return pieces.groupBy("sequence_id").agg(
-        F.flatten(F.transform(F.sort_array(F.collect_list("piece")), lambda p: p["ids"])).alias("ids"))
+def sequence_ids(packed: DataFrame) -> DataFrame:
+    """(sequence_id, ids): the token ids of whole sequences, from what ``pack_documents`` returns ``with_ids``."""
+    return packed.groupBy("sequence_id").agg(
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("offset", "ids"))), lambda p: p["ids"])).alias("ids"))
 
 
 def packed_documents_from_tables(spark, tables_dir: str) -> DataFrame:

@@ -1,3 +1,7 @@
+import zlib
+
+import numpy as np
+
 import corpus_pipeline
 from tests.llm.test_packing import check_packing
 
@@ -13,7 +17,9 @@ def test_each_stage_keeps_the_columns_and_clean_documents(spark, data_root):
     assert first.count() >= left[0] >= left[1] >= left[2] == left[3] > 0.5 * first.count()
     texts = [(r.doc_id, r.text) for r in docs.collect()]
     _, stage = corpus_pipeline.STAGES[-1]
-    check_packing(stage(spark, docs, tables).collect(), texts)
+    rows = stage(spark, docs, tables).collect()
+    check_packing(rows, texts)
+    assert all(r.length == len(r.ids) and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows)
 
 
 def test_empty_documents(spark, data_root, tmp_path):

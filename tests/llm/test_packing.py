@@ -47,10 +47,10 @@ def test_every_token_lies_in_one_piece(spark, data_root):
     texts = table_rows(data_root, "sf0.01", "documents", "doc_id, text")
     texts += [(10**6, None), (10**6 + 1, ""), (10**6 + 2, "word " * 2047), (10**6 + 3, "word " * 30_000)]
     documents = spark.createDataFrame(texts, "doc_id long, text string")
-    packed = packing.pack_documents(documents)
+    packed = packing.pack_documents(documents, with_ids=True)
     used, total = check_packing(packed.collect(), texts)
     assert used <= -(-total // packing.CAPACITY) + 1
-    sequences = {r.sequence_id: r.ids for r in packing.sequence_ids(documents, packed).collect()}
+    sequences = {r.sequence_id: r.ids for r in packing.sequence_ids(packed).collect()}
     assert len(sequences) == used and sum(map(len, sequences.values())) == total
 
 
