@@ -28,14 +28,23 @@ def _without(docs: DataFrame, dropped: DataFrame, purpose: str) -> DataFrame:
     return docs.join(staged(dropped.select("doc_id"), purpose), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _once(docs: DataFrame) -> DataFrame:
+    """``docs`` with one of the rows that agree in doc_id and text."""
+    repeated = staged(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-documents")
+    if repeated.isEmpty():
+        return docs
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(
+        docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
+
+
 def certain_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
     return _without(docs, document_languages(docs).where("NOT accepted"), "uncertain-languages")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"), "near-duplicates")
+    """Keep the first document of each group of near-duplicates, once if it was delivered repeatedly."""
+    return _without(_once(docs), near_duplicates(docs).where("NOT kept"), "near-duplicates")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

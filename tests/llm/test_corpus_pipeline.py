@@ -22,6 +22,13 @@ def test_each_stage_keeps_the_columns_and_clean_documents(spark, data_root):
     assert all(r.length == len(r.ids) and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows)
 
 
+def test_repeated_rows_are_kept_once(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, data_root).collect()
+    again = corpus_pipeline.one_of_each_group(spark, docs.union(docs.limit(20)), data_root).collect()
+    assert sorted(map(str, again)) == sorted(map(str, kept))
+
+
 def test_empty_documents(spark, data_root, tmp_path):
     tables = f"{data_root}/sf0.001"
     spark.read.parquet(f"{tables}/documents.parquet").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
