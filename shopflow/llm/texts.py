@@ -70,8 +70,9 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         low = high
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words with A-Z taken as a-z, and each row's bounds among them."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray, kind: np.ndarray,
+                fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and each row's bounds among them; ``fold`` takes A-Z as a-z."""
     none = np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
     inside = kind[data]
     at = np.flatnonzero(inside)
@@ -87,7 +88,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, kind: np.ndarray) -> tuple
     powers = np.full(int(lengths.max()), _STEP, np.uint64)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
-    values = _FOLDED_VALUES[data[at]]
+    values = (_FOLDED_VALUES if fold else _BYTE_VALUES)[data[at]]
     values *= powers[place]
     words = mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
     return words, np.searchsorted(at[first], bounds)
