@@ -12,8 +12,8 @@ Jaccard similarity of at least ``similarity``.
    others are checked on the full shingle sets.
 4. Links become components by alternating large-star and small-star steps.
 5. Some buckets still hold several components, which another pair of members may
-   link.  Their members' signatures are compared in blocks, and only pairs of
-   different components that come close to the similarity are checked as above.
+   link.  Their members are compared in blocks, first by signature and then by the
+   full sets.  Only links that join two components leave a block.
 
 With 48 bands of 6 minima, a pair at similarity 0.75 meets in some bucket with
 a probability of 0.9999.
@@ -35,7 +35,7 @@ from shopflow.sources.staging import staged
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 BANDS, ROWS = 48, 6
-#: Members of a bucket whose signatures one task compares with as many others.
+#: Members of a bucket which one task compares with as many others.
 BLOCK_MEMBERS = 500
 #: Signature bits kept for estimates, in 64-bit parts.
 SKETCH_PARTS = 4
@@ -105,22 +105,23 @@ def minhash_signatures(documents: DataFrame, words: int = SHINGLE_WORDS, bands:
     return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), sign, _SIGNATURES)
 
 
-def _shingle_table(documents: DataFrame, words: int) -> DataFrame:
+def _shingle_table(documents: DataFrame, words: int, packed: bool = False) -> DataFrame:
+    """The sorted shingle hashes of each document, as an array or ``packed`` into bytes."""
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), _lists(list(_shingle_sets(batch.column(1), words)))], ["doc_id", "shingles"])
+            found = list(_shingle_sets(batch.column(1), words))
+            column = pa.array([f.tobytes() for f in found], pa.binary()) if packed else _lists(found)
+            yield pa.RecordBatch.from_arrays([batch.column(0), column], ["doc_id", "shingles"])
 
-    return map_texts(documents, sets, "doc_id long, shingles array<long>")
+    return map_texts(documents, sets, f"doc_id long, shingles {'binary' if packed else 'array<long>'}")
 
 
-def _bucket_pairs(signatures: DataFrame) -> DataFrame:
-    """(a, b): each bucket's least document with each other member, once."""
-    entries = signatures.select("doc_id", F.explode("bands").alias("bucket"))
-    least = (entries.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
-             .where("a < last").select("bucket", "a"))
-    return (entries.join(least, "bucket").where("a < doc_id")
-            .select("a", F.col("doc_id").alias("b")).distinct())
+def shared_buckets(signatures: DataFrame) -> DataFrame:
+    """(bucket, doc_id, first, n): members of all buckets that hold several, with the least one and their number."""
+    entries = signatures.select(F.explode("bands").alias("bucket"), "doc_id")
+    shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return staged(entries.join(shared, "bucket"), "shared-buckets")
 
 
 def _with_both(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
@@ -130,14 +131,15 @@ def _with_both(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
     return pairs
 
 
-def promising_pairs(signatures: DataFrame, similarity: float) -> DataFrame:
-    """The bucket pairs whose sketches don't rule out ``similarity``."""
+def promising_pairs(signatures: DataFrame, buckets: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): each bucket's least document with its other members, but for pairs whose sketches rule out ``similarity``."""
     bits = SKETCH_PARTS * 64
     # At the similarity, a bit of both sketches agrees with this probability; five deviations below is safe.
     agree = (1 + similarity) / 2
     most = int(bits * (1 - agree) + 5 * (bits * agree * (1 - agree)) ** 0.5)
     differing = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_PARTS))
-    return _with_both(_bucket_pairs(signatures), signatures, "sketch").where(differing <= most).select("a", "b")
+    pairs = buckets.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    return _with_both(pairs, signatures, "sketch").where(differing <= most).select("a", "b")
 
 
 def checked_links(pairs: DataFrame, documents: DataFrame, words: int, similarity: float) -> DataFrame:
@@ -151,58 +153,75 @@ def checked_links(pairs: DataFrame, documents: DataFrame, words: int, similarity
                   .where(common >= F.lit(similarity) * union).select("a", "b"), "near-duplicate-links")
 
 
-def unsettled_pairs(signatures: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): members of one bucket in different components whose signatures nearly reach ``similarity``.
+def links_between_components(signatures: DataFrame, buckets: DataFrame, components: DataFrame, documents: DataFrame,
+                             words: int, similarity: float) -> DataFrame:
+    """(a, b): links of members of one bucket that join different components.
 
-    A pair comes once from each bucket that holds both.
+    A block compares its members' whole sets and returns at most one link less
+    than it has components.  A pair is compared in the first band that it shares.
     """
-    entries = (signatures.join(components, "doc_id", "left")
-               .select("doc_id", F.coalesce("component", "doc_id").alias("component"),
-                       F.explode("bands").alias("bucket")))
     # With two members, the pair has been checked.
-    split = (entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+    entries = staged(buckets.where("n > 2").join(components, "doc_id", "left")
+                     .select("bucket", "n", "doc_id", F.coalesce("component", "doc_id").alias("component")),
+                     "bucket-components")
+    split = (entries.groupBy("bucket").agg(F.max("n").alias("n"), F.min("component").alias("low"),
                                            F.max("component").alias("high"))
-             .where("n > 2 AND low < high").select("bucket", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("blocks")))
-    members = entries.join(split, "bucket").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+             .where("low < high").select("bucket", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("blocks")))
+    members = staged(entries.join(split, "bucket").withColumn(
+        "own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")), "unsettled-buckets")
+    involved = staged(members.select("doc_id").distinct(), "unsettled-documents")
+    sets = staged(_shingle_table(documents.join(involved, "doc_id", "left_semi"), words, packed=True), "unsettled-sets")
+    sets = signatures.join(involved, "doc_id", "left_semi").select("doc_id", "bands", "minima").join(sets, "doc_id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     blocks = (members.withColumn("other", other)
               .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-              .join(signatures.select("doc_id", "minima"), "doc_id")
-              .select("bucket", "low", "high", "own", "doc_id", "component", "minima"))
+              .join(sets, "doc_id")
+              .select("bucket", "low", "high", "own", "doc_id", "component", "bands", "minima", "shingles"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, []
         for batch in batches:
             for bucket, low, high, *member in zip(*(c.to_pylist() for c in batch.columns)):
                 if (bucket, low, high) != key:
-                    yield _close_pairs(held, similarity)
+                    yield _joining_links(key, held, similarity)
                     key, held = (bucket, low, high), []
                 held.append(member)
-        yield _close_pairs(held, similarity)
+        yield _joining_links(key, held, similarity)
 
-    return (blocks.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-            .mapInArrow(compare, "a long, b long"))
+    sorted_blocks = blocks.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+    return staged(map_texts(sorted_blocks, compare, "a long, b long"), "joining-links")
 
 
-def _close_pairs(members: list[list], similarity: float) -> pa.RecordBatch:
-    """Pairs of different components in a block of one bucket."""
-    found: list[tuple[np.ndarray, np.ndarray]] = []
+def _joining_links(key: tuple[int, int, int] | None, members: list[list], similarity: float) -> pa.RecordBatch:
+    """Links of a block that leave the fewest components."""
+    links = []
     if members:
-        own, docs, components, minima = zip(*members)
-        own, docs, components = np.array(own), np.array(docs), np.array(components)
+        own, docs, components, bands, minima, shingles = zip(*members)
+        own, groups, bands = np.array(own), np.array(components), np.array(bands)
         minima = np.array([np.frombuffer(m, np.uint8) for m in minima])
-        count = minima.shape[1]
+        shingles = [np.frombuffer(s, np.uint64) for s in shingles]
+        sizes, count = np.array([len(s) for s in shingles]), minima.shape[1]
         # Five deviations below the similarity; bytes that agree by chance only add to the pairs.
         least = similarity - 5 * (similarity * (1 - similarity) / count) ** 0.5
-        across = own.min() != own.max()
+        bucket, low, high = key
         for i in range(len(docs) - 1):
-            others = np.flatnonzero(components[i + 1:] != components[i]) + i + 1
-            if across:
+            others = np.flatnonzero(groups[i + 1:] != groups[i]) + i + 1
+            if low != high:
                 others = others[own[others] != own[i]]
+            others = others[bands[i][(bands[others] == bands[i]).argmax(axis=1)] == bucket]
             others = others[(minima[others] == minima[i]).mean(axis=1) >= least]
-            found.append((np.minimum(docs[others], docs[i]), np.maximum(docs[others], docs[i])))
-    sides = [np.concatenate(side) for side in zip(*found)] or [np.zeros(0, np.int64)] * 2
-    return pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in sides], ["a", "b"])
+            if not len(others):
+                continue
+            theirs = np.concatenate([shingles[o] for o in others])
+            place = np.minimum(np.searchsorted(shingles[i], theirs), sizes[i] - 1)
+            common = np.add.reduceat((shingles[i][place] == theirs).astype(np.int64),
+                                     np.cumsum(sizes[others]) - sizes[others])
+            for o in others[common >= similarity * (sizes[i] + sizes[others] - common)]:
+                if groups[o] != groups[i]:
+                    groups[groups == groups[o]] = groups[i]
+                    links.append(sorted((docs[i], docs[o])))
+    return pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)] or [pa.array([], pa.int64())] * 2,
+                                      ["a", "b"])
 
 
 def star_components(links: DataFrame) -> DataFrame:
@@ -240,16 +259,19 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signatures = staged(minhash_signatures(documents, words), "minhash-signatures")
-    classes = signatures.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    # Written first, the few sets and documents that repeat can be looked up without moving the others.
+    classes = staged(signatures.where("n_shingles > 0").groupBy("set_key")
+                     .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                     .where("first_id < last_id").select("set_key", "first_id"), "repeated-sets")
     members = staged(signatures.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
                      .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")),
                      "shingle-set-classes")
-    firsts = members.where("doc_id = first_id AND n_shingles > 0").select("doc_id")
-    signatures = signatures.join(firsts, "doc_id", "left_semi")
-    links = checked_links(promising_pairs(signatures, similarity), documents, words, similarity)
-    further = unsettled_pairs(signatures, star_components(links), similarity).distinct()
-    links = links.union(checked_links(further, documents, words, similarity))
-    components = star_components(links).withColumnRenamed("doc_id", "first_id")
+    copies = staged(members.where("doc_id > first_id").select("doc_id").distinct(), "copied-documents")
+    signatures = signatures.where("n_shingles > 0").join(copies, "doc_id", "left_anti")
+    buckets = shared_buckets(signatures)
+    links = checked_links(promising_pairs(signatures, buckets, similarity), documents, words, similarity)
+    further = links_between_components(signatures, buckets, star_components(links), documents, words, similarity)
+    components = star_components(links.union(further)).withColumnRenamed("doc_id", "first_id")
     component = F.coalesce("component", "first_id")
     return (members.join(components, "first_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),

@@ -59,13 +59,30 @@ def test_odd_texts(spark):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
-def test_pairs_of_a_bucket_though_bytes_agree_in_an_earlier_band(spark):
+def test_links_of_a_bucket_though_bytes_agree_in_an_earlier_band(spark):
     # Made-up signatures: all bytes are equal, but only the second band's minima are.
     rows = [(i, [i, 100], bytes(12)) for i in range(3)]
     signatures = spark.createDataFrame(rows, "doc_id long, bands array<long>, minima binary")
+    documents = spark.createDataFrame([(i, "all the same words here") for i in range(3)], "doc_id long, text string")
     alone = spark.createDataFrame([], "doc_id long, component long")
-    found = near_duplicates.unsettled_pairs(signatures, alone, similarity=0.75)
-    assert sorted(map(tuple, found.collect())) == [(0, 1), (0, 2), (1, 2)]
+    found = near_duplicates.links_between_components(
+        signatures, near_duplicates.shared_buckets(signatures), alone, documents, words=5, similarity=0.75)
+    assert components(range(3), map(tuple, found.collect())) == {0: 0, 1: 0, 2: 0}
+
+
+@pytest.mark.parametrize("members", [3, 500])
+def test_near_misses_return_no_pairs(spark, monkeypatch, members):
+    # Made-up texts that all share about 0.71 of their shingles, so no two of them are linked.
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", members)
+    common = " ".join(f"w{i}" for i in range(420))
+    documents = [(i, common + " " + " ".join(f"d{i}x{j}" for j in range(83))) for i in range(60)]
+    frame = spark.createDataFrame(documents, "doc_id long, text string")
+    signatures = near_duplicates.minhash_signatures(frame).cache()
+    alone = spark.createDataFrame([], "doc_id long, component long")
+    buckets = near_duplicates.shared_buckets(signatures)
+    assert near_duplicates.links_between_components(signatures, buckets, alone, frame, 5, similarity=0.75).count() == 0
+    joined = near_duplicates.links_between_components(signatures, buckets, alone, frame, 5, similarity=0.7)
+    assert set(components(range(60), map(tuple, joined.collect())).values()) == {0}
 
 
 def test_long_chain_becomes_one_component(spark):
