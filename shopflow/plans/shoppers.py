@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.calendar import utc_date
+from shopflow.functions.calendar import MICROS_PER_DAY, utc_date
 from shopflow.operators.filters import event_type_filter, with_usable_price
 from shopflow.operators.ordering import with_line_numbers
 from shopflow.plans.analytics import user_purchase_totals
+from shopflow.sources.staging import staged
 from shopflow.sources.tables import read_events
 
 
-def repeat_purchase_interval(events: DataFrame) -> DataFrame:
-    """Median days between a shopper's purchases, for shoppers with two or more.
+def shopper_purchases(events: DataFrame) -> DataFrame:
+    """(user_id, at) of each purchase.
 
     What is bought in one session is one purchase, made at its earliest row; rows
     without a session are one purchase for each time.
@@ -25,14 +26,45 @@ def repeat_purchase_interval(events: DataFrame) -> DataFrame:
     rows = event_type_filter(events, "purchase").select(
         "user_id", "event_time", F.nullif("user_session", F.lit("")).alias("session"))
     alone = F.when(F.col("session").isNull(), F.col("event_time"))
-    purchases = rows.groupBy("user_id", "session", alone.alias("alone")).agg(F.min("event_time").alias("at"))
+    return (rows.groupBy("user_id", "session", alone.alias("alone")).agg(F.min("event_time").alias("at"))
+            .select("user_id", "at"))
+
+
+def repeat_purchase_interval(events: DataFrame) -> DataFrame:
+    """Median days between a shopper's purchases, for shoppers with two or more."""
     by_time = Window.partitionBy("user_id").orderBy("at")
     gap = (F.unix_micros("at") - F.unix_micros(F.lag("at").over(by_time))) / 86_400e6
-    return (purchases.select("user_id", gap.alias("gap")).groupBy("user_id")
+    return (shopper_purchases(events).select("user_id", gap.alias("gap")).groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("purchase_count"), F.median("gap").alias("median_days"))
             .where("purchase_count > 1"))
 
 
+def second_purchase_survival(events: DataFrame) -> DataFrame:
+    """Per day after the first purchase: the share of buying shoppers who have yet to buy again.
+
+    Shoppers who have not bought again are followed up to the latest event and leave
+    the count then (Kaplan-Meier), so recent first purchases don't lower the share.
+    """
+    # Only the first two purchases of a shopper leave the tasks that read them.
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("at"))
+    first_two = shopper_purchases(events).withColumn("place", place).where("place <= 2")
+    spans = first_two.groupBy("user_id").agg(F.min("at").alias("first"), F.max("at").alias("second"),
+                                             (F.count(F.lit(1)) == 2).alias("again"))
+    latest = events.select(F.max("event_time")).scalar()
+    until = F.when(F.col("again"), F.col("second")).otherwise(latest)
+    day = F.floor((F.unix_micros(until) - F.unix_micros("first")) / MICROS_PER_DAY).cast("int")
+    ended = staged(spans.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("ended"), F.count_if("again").alias("bought_again")), "purchase-spans")
+    days = ended.agg(F.max("day").alias("last")).where("last IS NOT NULL").select(
+        F.explode(F.sequence(F.lit(0), F.col("last"))).alias("day"))
+    # From here on there is one row a day.
+    onward = Window.orderBy(F.desc("day"))
+    table = (days.join(ended, "day", "left").fillna(0)
+             .select("day", F.sum("ended").over(onward).alias("at_risk"), "bought_again"))
+    waiting = F.product(1 - F.col("bought_again") / F.col("at_risk")).over(Window.orderBy("day"))
+    return table.select("day", "at_risk", "bought_again", waiting.alias("share_waiting"))
+
+
 def shopper_retention_cohorts(events: DataFrame) -> DataFrame:
     """Per week in which shoppers first came, how many of them are active in each later week."""
     days = F.unix_date(utc_date("event_time"))
@@ -97,6 +129,11 @@ def repeat_purchase_interval_from_tables(spark: SparkSession, tables_dir: str) -
     return repeat_purchase_interval(read_events(spark, tables_dir))
 
 
+def second_purchase_survival_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long buying shoppers take to buy again."""
+    return second_purchase_survival(read_events(spark, tables_dir))
+
+
 def shopper_retention_cohorts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly retention of all shoppers by the week in which they first came."""
     return shopper_retention_cohorts(read_events(spark, tables_dir))
@@ -121,6 +158,22 @@ SELECT user_id, count(*) AS purchase_count, median(gap) / 86400e6 AS median_days
 FROM gaps GROUP BY user_id HAVING count(*) > 1
 """
 
+SECOND_PURCHASE_SURVIVAL_SQL = """
+WITH purchases AS (
+    SELECT user_id, min(event_time) AS bought_at FROM shop_events WHERE event_type = 'purchase'
+    GROUP BY user_id, nullif(user_session, ''), CASE WHEN nullif(user_session, '') IS NULL THEN event_time END),
+spans AS (SELECT user_id, list_sort(list(epoch_us(bought_at))) AS times FROM purchases GROUP BY user_id),
+days AS (
+    SELECT (coalesce(times[2], (SELECT epoch_us(max(event_time)) FROM shop_events)) - times[1]) // 86400000000 AS last_day,
+           len(times) > 1 AS again FROM spans),
+numbered AS (SELECT unnest(range(0, (SELECT max(last_day) FROM days) + 1)) AS day),
+counts AS (
+    SELECT day, (SELECT count(*) FROM days WHERE last_day >= day) AS at_risk,
+           (SELECT count(*) FROM days WHERE last_day = day AND again) AS bought_again FROM numbered)
+SELECT day::int AS day, at_risk, bought_again, product(1 - bought_again / at_risk) OVER (ORDER BY day) AS share_waiting
+FROM counts
+"""
+
 SHOPPER_RETENTION_COHORTS_SQL = """
 WITH active AS (SELECT DISTINCT user_id, date_trunc('week', event_time)::date AS week FROM shop_events),
 first AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY user_id),
