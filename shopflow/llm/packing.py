@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.texts import map_texts
-from shopflow.llm.tokens import END_ID, encoding, ranks_path
+from shopflow.llm.tokens import END_ID, encoding, ranks_path, token_ids
 from shopflow.sources.staging import staged
 
 CAPACITY = 2048
@@ -32,7 +32,7 @@ NUMBERED_TOGETHER, NUMBERED_WITH_IDS = 50_000, 10_000
 
 
 def _document_ids(text: str | None, encoder) -> np.ndarray:
-    return np.array([*encoder.encode_ordinary(text or ""), END_ID], "<u4")
+    return np.array([*token_ids(text or "", encoder), END_ID], "<u4")
 
 
 def token_pieces(documents: DataFrame, capacity: int = CAPACITY, ranks_file: str | None = None,

@@ -7,7 +7,8 @@ document's count.
 
 An edit changes the leaves that it touches.  Those are encoded again, with a
 neighbour where the edit leaves no clean cut at their edge, and only the sums
-above them are renewed.
+above them are renewed.  An insertion of more than the touched leaves hold adds
+leaves; the sums are then built anew from the counts at hand.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.texts import map_texts
-from shopflow.llm.tokens import encoding, ranks_path
+from shopflow.llm.tokens import encoding, ranks_path, token_ids
 
 LEAF_CHARS = 512
 #: Where one leaf may end and the next begin.
@@ -40,6 +41,14 @@ def _leaves(text: str) -> list[str]:
     return [*leaves, text[begin:]]
 
 
+def _summed(counts: list[int]) -> list[int]:
+    """The sums over the leaves' ``counts``, which come last."""
+    sums = [0] * len(counts) + counts
+    for node in range(len(counts) - 1, 0, -1):
+        sums[node] = sums[2 * node] + sums[2 * node + 1]
+    return sums
+
+
 @dataclass
 class TokenTree:
     """A document's leaves and, for n leaves, the sums: node i over nodes 2i and 2i + 1, leaf k at n + k."""
@@ -51,10 +60,7 @@ class TokenTree:
     @classmethod
     def of(cls, text: str, encoder) -> TokenTree:
         leaves = _leaves(text)
-        tree = cls(leaves, [0] * len(leaves) + [len(encoder.encode_ordinary(x)) for x in leaves], len(text))
-        for node in range(len(leaves) - 1, 0, -1):
-            tree.sums[node] = tree.sums[2 * node] + tree.sums[2 * node + 1]
-        return tree
+        return cls(leaves, _summed([len(token_ids(leaf, encoder)) for leaf in leaves]), len(text))
 
     @classmethod
     def stored(cls, text: str, leaf_chars: list[int], sums: list[int]) -> TokenTree:
@@ -89,15 +95,21 @@ class TokenTree:
         self._renew(first, last, text, encoder)
 
     def _renew(self, first: int, last: int, text: str, encoder) -> None:
-        """Put ``text`` in the leaves from ``first`` to ``last``; those that it doesn't need stay empty."""
+        """Put ``text`` in the leaves from ``first`` to ``last``.
+
+        Leaves that it doesn't need stay empty; if it needs more, the tree grows.
+        """
         pieces, places = _leaves(text), last - first + 1
-        pieces = [*pieces[:places - 1], "".join(pieces[places - 1:])]
         pieces += [""] * (places - len(pieces))
+        counts = [len(token_ids(piece, encoder)) for piece in pieces]
+        self.encoded_chars += len(text)
+        size = len(self.leaves)
         self.leaves[first:last + 1] = pieces
-        changed = range(len(self.leaves) + first, len(self.leaves) + last + 1)
-        for node, piece in zip(changed, pieces):
-            self.sums[node] = len(encoder.encode_ordinary(piece))
-            self.encoded_chars += len(piece)
+        if len(pieces) > places:
+            self.sums = _summed([*self.sums[size:size + first], *counts, *self.sums[size + last + 1:]])
+            return
+        changed = range(size + first, size + last + 1)
+        self.sums[changed.start:changed.stop] = counts
         while changed := {node // 2 for node in changed} - {0}:
             for node in changed:
                 self.sums[node] = self.sums[2 * node] + self.sums[2 * node + 1]

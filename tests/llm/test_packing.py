@@ -23,6 +23,13 @@ def test_ids_equal_the_tokenizers_library(data_root):
     assert [encoder.encode_ordinary(t) for t in texts] == library_ids(texts)
 
 
+def test_very_long_white_space():
+    encoder = tokens.encoding(tokens.ranks_path())
+    for space in (" ", "\n", "\u2003"):
+        texts = [f"a{space * n}{end}" for n in (99_999, 100_000, 2_000_000) for end in ("", "b", "!\n" + space * 150_000)]
+        assert [tokens.token_ids(t, encoder) for t in texts] == library_ids(texts)
+
+
 def check_packing(rows, texts, capacity=packing.CAPACITY):
     ids = [np.array([*x, 1], "<u4") for x in library_ids([t or "" for _, t in texts])]
     ids = dict(zip([d for d, _ in texts], ids))

@@ -22,6 +22,17 @@ def test_counts_stay_those_of_the_whole_text(data_root):
             assert tree.count == len(ENCODER.encode_ordinary(text)), (start, removed, new)
 
 
+def test_leaves_stay_small_after_a_large_insertion():
+    text, new = "some words of a document " * 200, " more and more words" * 25_000
+    tree = token_counts.TokenTree.of(text, ENCODER)
+    tree.edit(1000, 3, new, ENCODER)
+    before = tree.encoded_chars
+    tree.edit(250_000, 1, "x", ENCODER)
+    assert tree.encoded_chars - before < 3 * token_counts.LEAF_CHARS
+    text = text[:1000] + new + text[1003:]
+    assert tree.count == len(ENCODER.encode_ordinary(text[:250_000] + "x" + text[250_001:]))
+
+
 def test_small_edits_encode_little(spark):
     text = "some words of a long document " * 2000
     rows = token_counts.token_trees(spark.createDataFrame(
