@@ -45,12 +45,12 @@ def _urn(page: Column | str) -> Column:
 
 
 def revisited_pages(pages: DataFrame) -> DataFrame:
-    """(page_id, refers_to, digest) of pages whose payload an other page with a larger id stores."""
+    """(page_id, digest, refers_to) of pages whose payload an other page with a larger id stores, each once."""
     sizes = pages.select("page_id", F.octet_length("html").alias("size"), F.sha1(F.col("html").cast("binary"))
                          .alias("digest")).where(F.col("size") >= LEAST_REVISITED_BYTES)
     stored = (sizes.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("first"))
               .where("first < refers_to").select("digest", "refers_to"))
-    return sizes.join(stored, "digest").where("page_id < refers_to").select("page_id", "refers_to", "digest")
+    return sizes.join(stored, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, captured: datetime | None = None) -> None:
@@ -60,7 +60,8 @@ def write_archives(pages: DataFrame, folder: str, captured: datetime | None = No
     spaces in an address are left out.
     """
     date = (captured or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    html = F.coalesce("html", F.lit(""))
+    pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
     revisits = staged(revisited_pages(pages), "revisited-pages")
     payload = F.when(F.col("refers_to").isNull(), F.col("html")).otherwise(F.lit(""))
 
@@ -73,15 +74,14 @@ def write_archives(pages: DataFrame, folder: str, captured: datetime | None = No
         line("WARC-Record-ID", _urn("page_id")),
         F.lit(f"WARC-Date: {date}"),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x7F]", "")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.coalesce(
-            "digest", F.sha1(F.col("html").cast("binary"))))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(F.col("refers_to").isNotNull(), F.concat_ws(
             _BREAK, line("WARC-Refers-To", _urn("refers_to")), F.lit(f"WARC-Profile: {_PROFILE}"))),
         F.lit("Content-Type: application/http; msgtype=response"),
         line("Content-Length", (F.octet_length(payload) + len(_HTTP)).cast("string")))
     record = F.concat(F.lit(OPENING.decode()), header, F.lit(_BREAK * 2), F.lit(_HTTP), payload)
     # Two line breaks close a record, which is what this writer puts after each row.
-    (pages.join(revisits, "page_id", "left").select(record.alias("value"))
+    (pages.join(revisits, ["page_id", "digest"], "left").select(record.alias("value"))
      .write.option("lineSep", _BREAK * 2).text(folder))
 
 
@@ -218,15 +218,18 @@ def archived_pages(pages: DataFrame, folder: str) -> DataFrame:
 
     page_id, payload_bytes and payload_digest (of the full payload, for revisits
     that of the response), record_type, and refers_to, which is null for responses.
+    Repeated rows are archived as often as they come; other columns are ignored.
     """
     write_archives(pages, folder)
     records = staged(read_archives(pages.sparkSession, folder).select(
         *[F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long").alias(n)
           for c, n in (("record_id", "page_id"), ("refers_to", "refers_to"))],
-        F.col("type").alias("record_type"), "payload_bytes", "payload_digest"), "archive-records")
-    stored = records.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"),
-                            F.col("payload_digest").alias("full_digest"))
-    revisits = records.where("record_type = 'revisit'").join(stored, "refers_to")
+        F.col("type").alias("record_type"), "payload_bytes", "payload_digest",
+        F.regexp_replace("stated_digest", "^sha1:", "").alias("full_digest")), "archive-records")
+    stored = records.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), F.col("payload_digest").alias("full_digest"),
+        F.col("payload_bytes").alias("full_bytes")).distinct()
+    revisits = records.where("record_type = 'revisit'").join(stored, ["refers_to", "full_digest"])
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return (records.where("record_type = 'response'").select(columns)
             .union(revisits.select("page_id", "full_bytes", "full_digest", "record_type", "refers_to")))

@@ -62,6 +62,15 @@ def test_records_stand_one_after_the_other(spark, tmp_path):
     assert sorted(ids) == [page for page, _, _ in ODD]
 
 
+def test_repeated_rows_stay_as_many(spark):
+    text, other = "a" * 1500, "b" * 1500
+    pages = [(5, "u", text), (5, "u", text), (9, "u", text), (9, "u", text), (9, "u", other), (3, "u", other), (1, "u", "c")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("*", "1 AS digest", "2 AS refers_to")
+    rows = warc.archived_pages(frame, warc.fresh_subdir(spark, "archives")).collect()
+    assert len(rows) == len(pages)
+    assert {tuple(r) for r in rows} == expected(pages)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.archived_pages(none, warc.fresh_subdir(spark, "archives")).count() == 0
