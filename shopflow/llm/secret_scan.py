@@ -47,6 +47,8 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
+#: For removal, a name whose value is too short may itself be the value of another one.
+REMOVED = (Rule("assign", RULES[0].pattern.removesuffix("+)") + "{6,})", 2, 6, version=2), *RULES[1:])
 #: What removal leaves in a secret's place.
 MARK = "[secret]"
 
@@ -130,9 +132,9 @@ def without_secrets(text: Column) -> Column:
     return F.regexp_replace(text, r"AKIA[A-Z0-9]{16,}|[0-9a-f]{24,}", MARK)
 
 
-def document_secrets(documents: DataFrame, ledger: str) -> DataFrame:
+def document_secrets(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``scan_versions`` for documents (doc_id, text)."""
-    return scan_versions(documents.select(F.col("doc_id").alias("path"), "text"), ledger).withColumnRenamed(
+    return scan_versions(documents.select(F.col("doc_id").alias("path"), "text"), ledger, rules).withColumnRenamed(
         "path", "doc_id")
 
 

@@ -29,6 +29,18 @@ def test_repeated_rows_are_kept_once(spark, data_root):
     assert sorted(map(str, again)) == sorted(map(str, kept))
 
 
+def test_secrets_go_from_any_table(spark, data_root):
+    # Made-up credentials; the second is the value of a name that looks like a value itself.
+    texts = {1: "password = hunter2hunter2 é", 2: "so token=token:abcdefgh1234 it is", 3: "nothing to hide", 4: None}
+    docs = spark.createDataFrame([(i, t, -1) for i, t in texts.items()], "doc_id long, text string, n_chars long")
+    docs = docs.selectExpr("*", "'kept' AS leaks", "'too' AS leaking", "1 AS found")
+    rows = corpus_pipeline.secrets_removed(spark, docs, data_root)
+    assert rows.columns == docs.columns
+    texts |= {1: "password = [secret] é", 2: "so token=token:[secret] it is"}
+    assert sorted(map(tuple, rows.collect())) == [
+        (i, t, len(t) if "[" in (t or "") else -1, "kept", "too", 1) for i, t in texts.items()]
+
+
 def test_empty_documents(spark, data_root, tmp_path):
     tables = f"{data_root}/sf0.001"
     spark.read.parquet(f"{tables}/documents.parquet").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
