@@ -18,7 +18,7 @@ from shopflow.llm.decontamination import benchmark_overlaps, is_contaminated
 from shopflow.llm.language_id import document_languages
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.packing import pack_documents
-from shopflow.llm.secret_scan import document_secrets, without_secrets
+from shopflow.llm.secret_scan import REMOVED, document_secrets, without_secrets
 from shopflow.session import build_session, fresh_subdir
 from shopflow.sources.staging import staged
 
@@ -55,12 +55,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def secrets_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep all documents and replace the secrets in their texts."""
-    found = staged(document_secrets(docs, fresh_subdir(spark, "secret-ledger")).where(F.size("findings") > 0)
-                   .select("doc_id").distinct().withColumn("leaks", F.lit(True)), "leaking-documents")
-    cleaned = docs.join(found, "doc_id", "left").withColumn(
-        "text", F.when(F.col("leaks"), without_secrets(F.col("text"))).otherwise(F.col("text")))
-    length = F.when(F.col("leaks"), F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", length).select(*docs.columns)
+    found = staged(document_secrets(docs, fresh_subdir(spark, "secret-ledger"), REMOVED).where(F.size("findings") > 0)
+                   .select(F.col("doc_id").alias("leaking")).distinct(), "leaking-documents")
+    text = without_secrets(F.col("docs.text"))
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return docs.alias("docs").join(found.alias("found"), F.col("docs.doc_id") == F.col("found.leaking"), "left").select(*[
+        F.when(F.col("found.leaking").isNotNull(), changed[name]).otherwise(F.col(f"docs.{name}")).alias(name)
+        if name in changed else F.col(f"docs.`{name}`") for name in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
