@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.texts import SPACED_WORDS, map_texts, text_slices, word_hashes
@@ -29,8 +29,8 @@ from shopflow.sources.staging import staged
 
 #: Labelled documents that a model is fitted on at most, those with the least hashed ids.
 TRAINING_DOCUMENTS = 4000
-#: Lines of a training document that are used at most.
-TRAINING_LINES = 200
+#: Lines that these have together at most.  Documents are taken whole or not at all.
+TRAINING_LINES = 200_000
 #: From this score on a document is predicted to be good.
 GOOD_SCORE = 0.3
 
@@ -183,7 +183,7 @@ def _fit_scale(means: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 
 def fit_line_model(labelled: DataFrame) -> LineModel:
-    """Fit a model on ``labelled`` (doc_id, text, quality), of which TRAINING_DOCUMENTS rows are taken at most.
+    """Fit a model on ``labelled`` (doc_id, text, quality); the driver holds about 200 bytes for each line of it.
 
     ``quality`` is 1 for good documents and 0 for bad ones.  Without any row the
     model gives every document 0.5.
@@ -195,7 +195,7 @@ def fit_line_model(labelled: DataFrame) -> LineModel:
             for low, high, data, bounds in text_slices(batch.column(0)):
                 values, size, firsts = line_features(data, bounds)
                 for i in range(high - low):
-                    lines = slice(firsts[i], min(firsts[i + 1], firsts[i] + TRAINING_LINES))
+                    lines = slice(firsts[i], firsts[i + 1])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([values[lines].astype("<f4").tobytes()], pa.binary()),
                          pa.array([size[lines].astype("<f4").tobytes()], pa.binary()),
@@ -251,13 +251,27 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def document_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fit on the labels (doc_id, quality) that are not held out, and score all ``documents``."""
+def training_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, text, quality) of a bounded sample of labelled documents that are not held out."""
     chosen = (labels.where(~is_held_out() & F.col("quality").isNotNull())
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
-    training = documents.select("doc_id", "text").join(staged(chosen, "quality-labels"), "doc_id")
-    return (score_documents(documents, fit_line_model(training))
+    texts = documents.select("doc_id", "text")
+    lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
+    sizes = (texts.join(staged(chosen, "quality-labels"), "doc_id").groupBy("doc_id", "quality")
+             .agg(F.sum(F.coalesce(lines, F.lit(1))).alias("lines")).where(F.col("lines") <= TRAINING_LINES))
+    # One row for each chosen document.
+    together = F.sum("lines").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    fitting = sizes.withColumn("together", together).where(F.col("together") <= TRAINING_LINES)
+    return texts.join(staged(fitting.select("doc_id", "quality"), "training-labels"), "doc_id")
+
+
+def document_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fit on the labels (doc_id, quality) that are not held out, and score all ``documents``.
+
+    Repeated rows of ``documents`` give repeated results; other columns are ignored.
+    """
+    return (score_documents(documents, fit_line_model(training_documents(documents, labels)))
             .select("doc_id", is_held_out().alias("held_out"), "score",
                     (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"), "n_lines", "n_bad_lines"))
 

@@ -56,3 +56,16 @@ def test_no_labels_and_odd_texts(spark):
     some = labels.unionByName(spark.createDataFrame([(i, i % 2) for i in range(1, 5)], labels.schema))
     assert all(0 <= r.score <= 1 for r in line_quality.document_quality(documents, some).collect())
     assert line_quality.document_quality(documents.limit(0), labels).count() == 0
+
+
+def test_training_takes_whole_documents_up_to_a_number_of_lines(spark, monkeypatch):
+    documents = spark.createDataFrame([(i, "a line\n" * (i % 50)) for i in range(200)] + [(500, None), (501, "x\n" * 900)],
+                                      "doc_id long, text string")
+    labels = documents.selectExpr("doc_id", "1 AS quality")
+    everything = {r.doc_id for r in line_quality.training_documents(documents, labels).collect()}
+    assert everything == {r.doc_id for r in documents.where(~line_quality.is_held_out()).collect()}
+    monkeypatch.setattr(line_quality, "TRAINING_LINES", 700)
+    rows = line_quality.training_documents(documents, labels).collect()
+    texts = {r.doc_id: r.text for r in documents.collect()}
+    assert 600 < sum((r.text or "").count("\n") + 1 for r in rows) <= 700
+    assert all(r.text == texts[r.doc_id] for r in rows)
