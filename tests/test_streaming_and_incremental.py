@@ -243,3 +243,13 @@ def test_hourly_brand_views_drop_rows_that_arrive_too_late(spark, sf001):
     assert pairs.count() == got.count() == got.select("window_start", "brand").distinct().count()
     assert pairs.where(F.col("view_count") > F.col("count")).isEmpty()
     assert 0 < got.agg(F.sum("view_count")).first()[0] < views.count()
+
+
+def test_views_leave_no_trace_in_the_carts(spark, sf001, tmp_path):
+    src, out = str(tmp_path / "events"), str(tmp_path / "out")
+    events = read_events(spark, sf001)
+    events.where("event_type = 'view'").write.parquet(src)
+    query = streaming.start_open_carts(spark.readStream.schema(events.schema).parquet(src), out, f"{out}/_checkpoint")
+    run_to_end(query)
+    assert [s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]] == [0] * len(query.recentProgress)
+    assert streaming.open_carts_current(spark, out).count() == 0
