@@ -10,14 +10,15 @@ Four kinds of evidence meet in one posterior probability per language:
   smoothed towards its suffix, and the suffix's towards the whole corpus, so a
   host with few pages says little.
 
-Every declared language with enough text to learn its trigrams takes part,
-however rare it is among the rows.  One more choice stands for all other
-languages: its likelihood is that of trigrams at large, which a text in no known
-language fits better than any of the known ones.
+Every language that some text declares takes part, however rare it is.  The less
+text declares it, the closer its model stays to trigrams at large, so a text with a
+mistaken code still fits its real language better.  One more choice stands for all
+other languages: its likelihood is that of trigrams at large, which a text in no
+known language fits better than any of the known ones.
 
 All counts come from grouped aggregation over every row.  Only the trigrams of
 known languages and how these declare each other reach the driver; the model that
-tasks share has 128 KB for each language.
+tasks share has 128 KB for each language, of which two letters can name 676.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ from shopflow.sources.staging import staged
 
 #: Trigram counts are kept in two to this power slots.
 SLOT_BITS = 14
-#: A declared code is a language to tell apart when the texts that declare it have so many trigrams.
-LEAST_TRIGRAMS = 20_000
+#: Declared codes that name a language: those of two letters, as in ISO 639-1.
+LANGUAGE_CODE = "^[a-z]{2}$"
+#: Trigrams at large that a language's model starts from, in trigrams of text.
+PRIOR_TRIGRAMS = 20_000
 #: Languages whose trigrams a task counts before it passes the counts on, about.
 COUNTED_TOGETHER = 200
 #: Texts whose trigrams are looked up at once.
@@ -99,7 +102,7 @@ def _declared_trigrams(rows: DataFrame) -> DataFrame:
                     totals = {}
         yield counted(totals)
 
-    return (map_texts(rows.where("declared IS NOT NULL").select("text", "declared"), count,
+    return (map_texts(rows.where(F.col("declared").rlike(LANGUAGE_CODE)).select("text", "declared"), count,
                       "declared string, slot int, n long")
             .groupBy("declared", "slot").agg(F.sum("n").alias("n")))
 
@@ -109,9 +112,7 @@ def _trigram_model(rows: DataFrame) -> tuple[list[str], np.ndarray]:
 
     The last column is for texts in no known language.
     """
-    trigrams = staged(_declared_trigrams(rows), "declared-trigrams")
-    known = trigrams.groupBy("declared").agg(F.sum("n").alias("all")).where(F.col("all") >= LEAST_TRIGRAMS)
-    found = trigrams.join(known.select("declared"), "declared").toArrow()
+    found = _declared_trigrams(rows).toArrow()
     codes = found["declared"].combine_chunks().dictionary_encode()
     languages = sorted(codes.dictionary.to_pylist())
     if not languages:
@@ -119,12 +120,10 @@ def _trigram_model(rows: DataFrame) -> tuple[list[str], np.ndarray]:
     place = np.array([languages.index(x) for x in codes.dictionary.to_pylist()])
     counts = np.zeros((2**SLOT_BITS, len(languages)))
     counts[found["slot"].to_numpy(), place[codes.indices.to_numpy()]] = found["n"].to_numpy()
-    shares = (counts + 0.5) / (counts + 0.5).sum(axis=0)
-    background = (shares**BACKGROUND_POWER).mean(axis=1, keepdims=True)
+    shares, total = (counts + 0.5) / (counts + 0.5).sum(axis=0), counts.sum(axis=0)
+    background = (shares**BACKGROUND_POWER @ (total / (total + PRIOR_TRIGRAMS)))[:, None]
     background /= background.sum()
-    # The more kinds of trigrams a language has shown, the likelier are ones it has not shown yet.
-    kinds = (counts > 0).sum(axis=0)
-    known_to = (counts + kinds * background) / (counts.sum(axis=0) + kinds)
+    known_to = (counts + PRIOR_TRIGRAMS * background) / (total + PRIOR_TRIGRAMS)
     return languages, np.log(np.hstack([known_to, background]))
 
 
@@ -185,9 +184,10 @@ def identify_languages(rows: DataFrame) -> DataFrame:
     """Per row of ``rows`` (id, text, declared, suffix, host): language, confidence, text_language, accepted.
 
     ``declared``, ``suffix`` and ``host`` may be null, which says nothing.
-    ``language`` is null for a text in none of the known languages, those that
-    texts with LEAST_TRIGRAMS trigrams declare.  ``text_language`` is what the text
-    alone shows, null also for a text without letters.  A row is accepted when its
+    ``language`` is null for a text in none of the known languages, those whose
+    two-letter codes are declared for some text with letters; a longer code names no
+    language, but what follows a hyphen is ignored.  ``text_language`` is what the text
+    alone shows, null also for a text without letters.  Repeated rows each get a result.  A row is accepted when its
     text has letters and a known language has a posterior probability of
     LEAST_CONFIDENCE.  Without any known language no row is accepted.
     """
