@@ -162,6 +162,22 @@ def test_top_partners_match_brute_force(spark, monkeypatch, seed, block, ansi):
     assert got == _brute_force_partners(rows)
 
 
+def test_partners_of_busy_products_are_counted_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(coview, "MEMBER_GROUPS", 4)
+    rows = [(f"s{s}", p) for s in range(40) for p in {0, s % 7, s % 11, s % 5 + 20}]
+    links = spark.createDataFrame(rows, "user_session string, product_id bigint")
+    got = {tuple(r) for r in coview.top_partners(links, "user_session", "product_id", 5).collect()}
+    assert got == _brute_force_partners(rows)
+
+
+def test_pairs_of_products_are_not_shuffled(spark):
+    lists = spark.createDataFrame([(1, [1, 2], None), (2, [1, 2], None)], "p bigint, members array<bigint>, parts int")
+    pairs = coview._met_pairs(lists)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate explode(members")]
+    assert {tuple(r) for r in pairs.collect()} == {(1, 0, 2, 1), (2, 0, 1, 1)}
+
+
 def test_band_split_is_optimal(spark):
     rows, expected = [], {}
     for b in range(38):
