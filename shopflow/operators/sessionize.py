@@ -22,6 +22,27 @@ from pyspark.sql import functions as F
 from shopflow.functions.calendar import MICROS_PER_HOUR
 
 
+def joined_visits(local: DataFrame, user: str = "user_id", gap_seconds: int = 1800) -> DataFrame:
+    """The visits of each user from parts of them, which may overlap.
+
+    Parts are (__u, __b, __s, __e, __n): user, slice, first and last time in microseconds, rows.
+    """
+    gap = gap_seconds * 1_000_000
+    per_user = Window.partitionBy("__u").orderBy("__s", "__b")
+    reach = F.max("__e").over(per_user.rowsBetween(Window.unboundedPreceding, -1))
+    joins = F.coalesce((F.col("__s") - reach) > gap, F.lit(True))
+    numbered = (local.withColumn("__new", joins.cast("int"))
+                .withColumn("__visit", F.sum("__new").over(per_user.rowsBetween(
+                    Window.unboundedPreceding, Window.currentRow))))
+    return (numbered.groupBy("__u", "__visit")
+            .agg(F.min("__s").alias("__s"), F.max("__e").alias("__e"), F.sum("__n").alias("__n"))
+            .select(F.col("__u").alias(user),
+                    F.col("__visit").cast("int").alias("visit_no"),
+                    F.timestamp_micros("__s").alias("visit_start"),
+                    F.timestamp_micros("__e").alias("visit_end"),
+                    F.col("__n").cast("long").alias("event_count")))
+
+
 def inactivity_visits(events: DataFrame, user: str = "user_id", ts: str = "event_time",
                       gap_seconds: int = 1800, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """One row per visit: user, visit_no from 1, visit_start, visit_end, event_count."""
@@ -36,15 +57,4 @@ def inactivity_visits(events: DataFrame, user: str = "user_id", ts: str = "event
              .groupBy("__u", "__b", "__lv")
              .agg(F.min("__t").alias("__s"), F.max("__t").alias("__e"),
                   F.count(F.lit(1)).alias("__n")))
-    per_user = Window.partitionBy("__u").orderBy("__s", "__b")
-    joins = F.coalesce((F.col("__s") - F.lag("__e").over(per_user)) > gap, F.lit(True))
-    numbered = (local.withColumn("__new", joins.cast("int"))
-                .withColumn("__visit", F.sum("__new").over(per_user.rowsBetween(
-                    Window.unboundedPreceding, Window.currentRow))))
-    return (numbered.groupBy("__u", "__visit")
-            .agg(F.min("__s").alias("__s"), F.max("__e").alias("__e"), F.sum("__n").alias("__n"))
-            .select(F.col("__u").alias(user),
-                    F.col("__visit").cast("int").alias("visit_no"),
-                    F.timestamp_micros("__s").alias("visit_start"),
-                    F.timestamp_micros("__e").alias("visit_end"),
-                    F.col("__n").cast("long").alias("event_count")))
+    return joined_visits(local, user, gap_seconds)

@@ -7,17 +7,20 @@ arrive and the query resumes from its checkpoint.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from shopflow.functions.calendar import utc_date
 from shopflow.operators.dedup import first_deliveries
 from shopflow.plans import analytics, incremental, quality, reports
+from shopflow.schemas import EVENTS_SCHEMA
 from shopflow.sources import landing
 from shopflow.sources.tables import read_events, read_log_lines
 from shopflow.streaming import jobs as streaming
 from shopflow.streaming.io import run_to_end
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, events_frame
 
 
 def _split(df, column, folder):
@@ -41,7 +44,6 @@ def arrivals(spark, sf001, tmp_path_factory):
 
 def _stream_in_two_runs(spark, paths, start, out, tmp_path):
     """Stream the first half of the files, stop, add the rest, resume."""
-    from shopflow.schemas import EVENTS_SCHEMA
     src = tmp_path / "src"
     src.mkdir()
     half = len(paths) // 2
@@ -73,6 +75,24 @@ def test_stream_matches_batch_after_restart(spark, arrivals, tmp_path, start, cu
     assert_same_rows(current(spark, out), expected(events).toPandas())
 
 
+def test_a_late_row_rewrites_only_its_part_of_the_visits(spark, tmp_path):
+    # Made-up visits two hours apart; the late row joins the first two parts of the first visit.
+    source, out = str(tmp_path / "events"), str(tmp_path / "out")
+    start = datetime(2026, 10, 1, tzinfo=UTC)
+
+    def arrive(minutes):
+        rows = [(start + timedelta(minutes=m), "view", 1, 1, None, None, 1.0, 7, "s", start) for m in minutes]
+        events_frame(spark, rows).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(EVENTS_SCHEMA).parquet(source)
+        run_to_end(streaming.start_inactivity_sessions(stream, out, f"{out}/_checkpoint"))
+        return [(r.visit_no, r.event_count) for r in streaming.inactivity_sessions_current(spark, out).orderBy("visit_no").collect()]
+
+    assert arrive([5, 62, *range(120, 1200, 120)]) == [(n, 1) for n in range(1, 12)]
+    assert arrive([34]) == [(1, 3), *[(n, 1) for n in range(2, 11)]]
+    changes = spark.read.parquet(f"{out}/changes")
+    assert changes.groupBy("batch_id").count().orderBy("batch_id").collect()[-1]["count"] == 1
+
+
 def test_hourly_views_stream(spark, arrivals, tmp_path):
     events, paths = arrivals
     out = str(tmp_path / "out")
