@@ -20,7 +20,7 @@ a no-op and a stopped run resumes with the first unrecorded batch.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.calendar import utc_date
@@ -65,7 +65,7 @@ class _VersionedStore:
         self.applied[batch] = number
 
 
-def _per_batch(events: DataFrame, keys: list[str], aggs: list) -> DataFrame:
+def _per_batch(events: DataFrame, keys: list[str | Column], aggs: list) -> DataFrame:
     """Aggregates of every arrival batch at once, one pass over the events.
 
     The result has one row per (batch, key), far smaller than the events; it
@@ -82,13 +82,17 @@ def upsert_view_counts(events: DataFrame, store_root: str) -> DataFrame:
     """Apply every unapplied arrival batch to the stored per-product view counts."""
     spark = events.sparkSession
     store = _VersionedStore(spark, store_root, VIEW_COUNTS_SCHEMA)
-    deltas = _per_batch(event_type_filter(events, "view"), ["product_id"],
+    applied = F.coalesce(utc_date("received_at").cast("string").isin(list(store.applied)), F.lit(False))
+    # Rows of other types only show which days have arrived: one row per day and type.
+    viewed = F.when(F.col("event_type") == "view", F.col("product_id")).alias("product_id")
+    deltas = _per_batch(events.where(~applied), ["event_type", viewed],
                         [F.count(F.lit(1)).alias("__n"), F.max("received_at").alias("__last")])
+    views = event_type_filter(deltas, "view").drop("event_type")
     try:
-        for day in arrival_batches(events):
+        for day in arrival_batches(deltas.select(F.col("__last").alias("received_at"))):
             if day in store.applied:
                 continue
-            delta = deltas.where(F.col("__batch") == day).drop("__batch")
+            delta = views.where(F.col("__batch") == day).drop("__batch")
             merged = store.current().join(delta, "product_id", "full_outer").select(
                 "product_id",
                 (F.coalesce(F.col("view_count"), F.lit(0)) + F.coalesce(F.col("__n"), F.lit(0)))

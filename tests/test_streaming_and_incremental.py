@@ -17,6 +17,7 @@ from shopflow.operators.dedup import first_deliveries
 from shopflow.plans import analytics, incremental, quality, reports
 from shopflow.schemas import EVENTS_SCHEMA
 from shopflow.sources import landing
+from shopflow.sources.batch_ledger import BatchLedger
 from shopflow.sources.tables import read_events, read_log_lines
 from shopflow.streaming import jobs as streaming
 from shopflow.streaming.io import run_to_end
@@ -273,3 +274,27 @@ def test_views_leave_no_trace_in_the_carts(spark, sf001, tmp_path):
     run_to_end(query)
     assert [s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]] == [0] * len(query.recentProgress)
     assert streaming.open_carts_current(spark, out).count() == 0
+
+
+def test_view_counts_read_the_events_once_and_record_days_without_views(spark, tmp_path):
+    def row(day, event_type, product):
+        at = datetime(2026, 10, day, 12, tzinfo=UTC)
+        return (at, event_type, product, 1, None, None, 1.0, 7, "s", at)
+
+    # Made-up rows; views without a product are kept apart by day.
+    rows = [row(1, "view", 1), row(1, "view", 1), row(1, "View", 2), row(2, "cart", 3), row(2, None, 4),
+            row(3, "view", 1), row(3, "view", None), row(4, "view", None), row(4, "view", None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    events = events_frame(spark, rows)
+    root = str(tmp_path / "views")
+    got = incremental.upsert_view_counts(events.mapInArrow(counted, events.schema), root)
+    assert sorted((r.product_id or 0, r.view_count, r.last_received_at.day) for r in got.collect()) == [
+        (0, 1, 3), (0, 2, 4), (1, 3, 3)]
+    assert read.value == len(rows)
+    assert BatchLedger(spark, f"{root}/_applied").applied() == [f"2026-10-0{day}" for day in range(1, 5)]
