audience_overlap: find the members of brands once

Symptom: The events were read, reduced to pairs of brand and shopper and shuffled twice: once to count the shoppers of each brand and once to list the brands of each shopper.
Evidence: Over 3,045,173 events, two scans each sent the same 27 MB of 201 MB shuffled.
Fix: The distinct pairs of brand and shopper are written once, and both steps read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 774 -> 563 s, shuffle 1.48 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.22 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 2630 -> 2006 s, shuffle 5.97 -> 4.38 GB, spill 1.60 -> 0.00 GB, read 1.12 -> 1.26 GB, longest task 132 -> 85 s, peak JVM execution memory of a task 1040 -> 638 MB; with hot keys, at 1 GB of input CPU 671 -> 534 s, shuffle 1.45 -> 0.90 GB, spill 0.00 -> 0.07 GB, read 0.19 -> 0.20 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 738 -> 772 MB.

@@ -22,6 +22,7 @@ def shared_members(memberships: DataFrame, name: str, member: str) -> DataFrame:
     Repeated rows count once; rows without a name or a member are left out.
     """
     rows = memberships.select(F.col(name).alias("name"), F.col(member).alias("member")).dropna().distinct()
+    rows = staged(rows, "memberships")  # read twice below: for the sizes and for the combinations
     # Numbers in the order of the names stand for them until the pairs are counted.
     sets = staged(rows.groupBy("name").agg(F.count(F.lit(1)).alias("size")).orderBy("name")
                   .withColumn("id", F.monotonically_increasing_id()), "numbered-sets")

@@ -30,3 +30,18 @@ def test_shared_members_are_those_of_both_sets(spark, monkeypatch, block):
 
 def test_no_members(spark):
     assert overlaps.shared_members(spark.createDataFrame([], "name string, member long"), "name", "member").count() == 0
+
+
+def test_memberships_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [("a", 1), ("b", 1), ("b", 1), ("b", 2), ("", 1), (None, 1), ("c", None)]
+    frame = spark.createDataFrame(rows, "name string, member long").mapInArrow(counted, "name string, member long")
+    found = {tuple(r) for r in overlaps.shared_members(frame, "name", "member").collect()}
+    assert found == {("", "a", 1, 1, 1), ("", "b", 1, 1, 2), ("a", "b", 1, 1, 2)}
+    assert read.value == len(rows)
