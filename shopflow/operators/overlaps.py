audience_overlap: count each pair of brands in few tasks

Symptom: Every task that counted pairs of brands met almost all pairs, so each pair was held in memory and shuffled once for each task.
Evidence: Over 3,045,173 events, 6 tasks sent 14,727,248 counts, 124 MB of 174 MB shuffled, for 5,128,421 pairs; a task held up to 302 MB.
Fix: Shoppers of more than 64 brands, who make most pairs, are dealt out by blocks of brands, in neighbouring partitions. Shoppers of fewer brands are counted whole as before, so that their lists are not copied.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 774 -> 563 s, shuffle 1.48 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.22 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 2630 -> 2006 s, shuffle 5.97 -> 4.38 GB, spill 1.60 -> 0.00 GB, read 1.12 -> 1.26 GB, longest task 132 -> 85 s, peak JVM execution memory of a task 1040 -> 638 MB; with hot keys, at 1 GB of input CPU 671 -> 534 s, shuffle 1.45 -> 0.90 GB, spill 0.00 -> 0.07 GB, read 0.19 -> 0.20 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 738 -> 772 MB.

@@ -1,19 +1,38 @@
 """How many members any two sets share, exact.
 
 Members of the same sets are counted together, and only then is each combination
-of sets taken apart into pairs.  A member of very many sets has its pairs dealt out
-over tasks, which add them up before they pass them on.
+of sets taken apart into pairs.  Long combinations make most pairs.  Theirs are dealt
+out by the first set, so that few tasks count the same pair, and tasks add pairs up
+before they pass them on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.sources.staging import staged
 
-#: Sets of one combination whose pairs with the later ones a task counts.
+#: Sets with neighbouring numbers whose pairs with the later ones are dealt out together.
 BLOCK_SETS = 256
+#: Sets of a combination that is not dealt out: its few pairs don't outweigh copies of it.
+WHOLE_SETS = 64
+
+
+def _block(number: Column) -> Column:
+    return F.floor(number / BLOCK_SETS)
+
+
+def _dealt_out(combinations: DataFrame) -> DataFrame:
+    """(n, ids, block): ``combinations`` once for each block of their sets, without earlier sets.
+
+    Short ones come whole and once, as block -1.  A block is in neighbouring
+    partitions, in as many as its rows need.
+    """
+    blocks = F.when(F.size("ids") > WHOLE_SETS, F.array_distinct(F.transform("ids", _block))).otherwise(F.array(F.lit(-1)))
+    return (combinations.select("n", "ids", F.explode(blocks).alias("block"))
+            .select("n", F.filter("ids", lambda number: _block(number) >= F.col("block")).alias("ids"), "block")
+            .repartitionByRange("block", F.xxhash64("ids")))
 
 
 def shared_members(memberships: DataFrame, name: str, member: str) -> DataFrame:
@@ -29,11 +48,11 @@ def shared_members(memberships: DataFrame, name: str, member: str) -> DataFrame:
     combinations = (rows.join(sets.select("name", "id"), "name")
                     .groupBy("member").agg(F.sort_array(F.collect_list("id")).alias("ids"))
                     .where(F.size("ids") > 1).groupBy("ids").agg(F.count(F.lit(1)).alias("n")))
-    blocks = F.explode(F.sequence(F.lit(1), F.size("ids") - 1, F.lit(BLOCK_SETS))).alias("start")
-    dealt = combinations.select("n", "ids", blocks).repartition("ids", "start")
-    place = F.explode(F.sequence("start", F.least(F.col("start") + BLOCK_SETS, F.size("ids")) - 1)).alias("place")
+    own = F.filter("ids", lambda number: _block(number) == F.col("block"))
+    firsts = F.when(F.col("block") == -1, F.size("ids") - 1).otherwise(F.size(own))
+    place = F.explode(F.sequence(F.lit(1), firsts)).alias("place")
     later = F.slice("ids", F.col("place") + 1, F.size("ids") - F.col("place"))
-    pairs = (dealt.select("n", "ids", place)
+    pairs = (_dealt_out(combinations).select("n", "ids", place)
              .select("n", F.element_at("ids", F.col("place")).alias("a"), F.explode(later).alias("b"))
              .groupBy("a", "b").agg(F.sum("n").alias("shared")))
     first = sets.select(F.col("id").alias("a"), F.col("name").alias("first"), F.col("size").alias("first_size"))

@@ -6,13 +6,15 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.operators import overlaps
 
 
-@pytest.mark.parametrize("block", [1, 3, 256])
-def test_shared_members_are_those_of_both_sets(spark, monkeypatch, block):
+@pytest.mark.parametrize("block,whole", [(1, 64), (3, 64), (256, 64), (1, 1), (3, 2), (256, 3)])
+def test_shared_members_are_those_of_both_sets(spark, monkeypatch, block, whole):
     monkeypatch.setattr(overlaps, "BLOCK_SETS", block)
+    monkeypatch.setattr(overlaps, "WHOLE_SETS", whole)
     chance = random.Random(block)
     names = ["B", "a", "b", "é", "z", "\U0001F600", "￮"]
     rows = [(chance.choice(names), chance.randrange(12)) for _ in range(40)]
@@ -45,3 +47,14 @@ def test_memberships_are_read_once(spark):
     found = {tuple(r) for r in overlaps.shared_members(frame, "name", "member").collect()}
     assert found == {("", "a", 1, 1, 1), ("", "b", 1, 1, 2), ("a", "b", 1, 1, 2)}
     assert read.value == len(rows)
+
+
+def test_pairs_of_long_combinations_are_counted_in_few_partitions(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "BLOCK_SETS", 25)
+    rows = [(1, sorted(random.Random(i).sample(range(100), 80))) for i in range(400)] + [(1, [i, i + 1]) for i in range(400)]
+    dealt = overlaps._dealt_out(spark.createDataFrame(rows, "n long, ids array<long>"))
+    places = dealt.groupBy("block", F.spark_partition_id().alias("partition")).count().collect()
+    blocks, partitions = {r.block for r in places}, {r.partition for r in places}
+    assert blocks == {-1, 0, 1, 2, 3}
+    assert sum(r["count"] for r in places) == 400 * 4 + 400
+    assert len(places) < len(blocks) + len(partitions)
